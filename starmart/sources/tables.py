@@ -26,6 +26,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    columns: Mapping[str, str],
+    *,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the files of table ``name`` that land under ``root`` (``<name>*.parquet``)."""
+    ddl = ", ".join(f"`{c}` {t}" for c, t in columns.items())
+    reader = spark.readStream.schema(ddl).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
+
+
 def read_declared(
     spark: SparkSession,
     root: str,
