@@ -64,7 +64,7 @@ def lookup_join(
         return joined.drop(*keys)
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(salt_buckets))
     salted_fact = fact.withColumn("__salt", salt)
-    salted_right = right.withColumn("__rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("long"))
+    salted_right = right.withColumn("__rsalt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
     joined = salted_fact.join(salted_right, condition(F.col("__salt") == F.col("__rsalt")), how)
     return joined.drop(*keys, "__salt", "__rsalt")
 

@@ -88,6 +88,7 @@ def first_seen_members(
     id_col: str,
     *,
     start: int = 0,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
 ) -> DataFrame:
     """Distinct ``key`` members of several sources with first-seen ids.
 
@@ -107,7 +108,7 @@ def first_seen_members(
         firsts = firsts.select(
             *[F.col(f"`{k}`") for k in key], F.col("__rf.__rank").alias("__rank"), F.col("__rf.__first").alias("__first")
         )
-    ids = first_seen_ids(firsts, key, "__first", id_col, rank="__rank", start=start)
+    ids = first_seen_ids(firsts, key, "__first", id_col, rank="__rank", start=start, block_width=block_width)
     return ids.select(*[F.col(f"`{k}`") for k in key], F.col(id_col))
 
 

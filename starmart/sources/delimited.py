@@ -96,18 +96,31 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", options:
     df.write.mode(mode).options(**opts).csv(path)
 
 
+# What the reader yields for a quoted empty field, so that '' and NULL stay apart: with an
+# empty null marker the reader would turn both into NULL.
+_EMPTY_MARK = "\u0000starmart:empty\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType | str,
+    schema: T.StructType,
     *,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a folder written by :func:`write_csv` with declared column types.
 
-    Header names must match the schema, quoted line breaks are allowed, and a malformed row
-    fails the job instead of being skipped.
+    Header names must match the schema, quoted line breaks are allowed, a malformed row fails
+    the job instead of being skipped, and '' reads back as '' while an empty field is NULL.
     """
-    opts = {**CSV_DIALECT, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+    opts = {**CSV_DIALECT, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     opts.update(options or {})
-    return spark.read.options(**opts).schema(schema).csv(path)
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in schema.fields
+        ]
+    )

@@ -5,6 +5,10 @@ Layout under ``<root>/<profile>/``::
     <table_name>/run=<run>/part-*.csv     one folder per table and run, comma-separated, header
     _manifest/run=<run>/part-*.json       table_name, n_rows and location of every table of a run
 
+Row counts are observed while each table is written, with no second pass over it. A row whose
+every value is NULL in a one-column table is an empty line, which CSV readers skip; the
+manifest records how many such lines a table has, so an audit can still check its read-back.
+
 Every table of a run is written before its manifest, and a run becomes the published set
 only once its manifest is complete, so readers never see half a set and a stopped run leaves
 the previous set in place. Tables are never deleted: the newest complete manifest decides what
@@ -18,7 +22,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +36,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("location", T.StringType()),
+        T.StructField("blank_lines", T.LongType()),
     ]
 )
 
@@ -61,18 +68,25 @@ def publish_tables(
 ) -> DataFrame:
     """Write every table, then the manifest; return the manifest (table_name, n_rows).
 
-    ``n_rows`` is counted from the written files, so it also proves they read back. Tables
-    are written by a few concurrent Spark jobs, which keeps a cluster busy when some of them
-    are small.
+    ``n_rows`` is observed while the table is written. Tables are written by a few concurrent
+    Spark jobs, which keeps a cluster busy when some of them are small.
     """
     run = run or run_id()
     base = profile_root(root, profile)
 
-    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int, str, int]:
         name, df = item
         location = f"{base}/{name}/run={run}"
-        write_csv(df, location)
-        return name, _count_written(spark, location, df.schema), location
+        seen = Observation(f"written_{name}_{run}")
+        all_null = reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNull() for c in df.columns])
+        observed = df.observe(
+            seen,
+            F.count(F.lit(1)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(all_null, 1).otherwise(0)), F.lit(0)).alias("all_null"),
+        )
+        write_csv(observed, location)
+        n_rows, all_null_rows = seen.get["n_rows"], seen.get["all_null"]
+        return name, n_rows, location, all_null_rows if len(df.columns) == 1 else 0
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(write_one, tables.items()))
@@ -106,18 +120,19 @@ def table_audit(
 ) -> DataFrame:
     """One row per expected name: present when the current manifest lists it and it reads back.
 
-    ``n_rows`` is the count read from its files (NULL when absent). ``schemas`` gives each
+    ``n_rows`` is its row count, checked against a full read of its files (NULL when absent). ``schemas`` gives each
     table's declared columns for the read; a table without a declared schema counts as absent.
     """
-    listed = {r["table_name"]: r["location"] for r in current_manifest(spark, root, profile).collect()}
+    listed = {r["table_name"]: r for r in current_manifest(spark, root, profile).collect()}
     rows = []
     for name in expected:
-        location = listed.get(name)
-        if location is None or name not in schemas:
+        entry = listed.get(name)
+        if entry is None or name not in schemas:
             rows.append((name, False, None))
             continue
         try:
-            rows.append((name, True, _count_written(spark, location, schemas[name])))
+            read = _count_written(spark, entry["location"], schemas[name]) + (entry["blank_lines"] or 0)
+            rows.append((name, read == entry["n_rows"], entry["n_rows"] if read == entry["n_rows"] else None))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
