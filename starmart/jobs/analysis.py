@@ -23,7 +23,7 @@ from starmart.sources.tables import read_declared
 
 
 def _build(spark: SparkSession, root: str, profile: str = "full") -> E.EnergyStar:
-    return E.EnergyStar(spark, root, profile, persist=False)
+    return E.EnergyStar(spark, root, profile)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -29,7 +29,7 @@ from starmart.sources.tables import read_declared, read_table
 
 
 def _build(spark: SparkSession, root: str, profile: str = "full") -> E.EnergyStar:
-    return E.EnergyStar(spark, root, profile, persist=False)
+    return E.EnergyStar(spark, root, profile)
 
 
 # -- column functions over raw source columns ---------------------------------------------

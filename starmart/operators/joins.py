@@ -32,6 +32,7 @@ def lookup_join(
     *,
     null_safe: bool = True,
     how: str = "left",
+    broadcast: bool | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
@@ -41,6 +42,10 @@ def lookup_join(
     lookup columns to add, or maps them to new names. NULL keys match each other when
     ``null_safe``. A key held by several lookup rows multiplies the fact row, as a relational
     join does; an unmatched row keeps NULLs under ``how='left'``.
+
+    ``broadcast`` states whether the lookup is known to fit in every task (e.g. a dimension
+    whose row count was taken when it was built); left as None, its rows are counted up to
+    ``max_broadcast_rows`` first.
     """
     pairs = _pairs(on)
     takes = _pairs(take)
@@ -59,7 +64,9 @@ def lookup_join(
             conds.append(extra)
         return reduce(lambda a, b: a & b, conds)
 
-    if fits(right, max_broadcast_rows):
+    if broadcast is None:
+        broadcast = fits(right, max_broadcast_rows)
+    if broadcast:
         joined = fact.join(F.broadcast(right), condition(), how)
         return joined.drop(*keys)
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(salt_buckets))
@@ -78,6 +85,7 @@ def fan_out(
     fact: DataFrame,
     dims: Sequence[tuple[DataFrame, str, str]],
     *,
+    broadcast: bool | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Copy each fact row once per combination of matching members of each dimension.
@@ -86,13 +94,16 @@ def fan_out(
     of null-safe left joins that add no column, computed from per-key member counts: each count
     table is one row per key, so the joins never multiply rows themselves, and a single
     ``explode`` produces the copies. A dimension with no matching member counts once.
+    ``broadcast`` is passed on to :func:`lookup_join` for every count table.
     """
     out = fact
     count_cols = []
     for i, (dim, fact_key, dim_key) in enumerate(dims):
         name = f"__n{i}"
         counts = member_counts(dim, dim_key).withColumnRenamed("__members", name)
-        out = lookup_join(out, counts, {fact_key: dim_key}, [name], max_broadcast_rows=max_broadcast_rows)
+        out = lookup_join(
+            out, counts, {fact_key: dim_key}, [name], broadcast=broadcast, max_broadcast_rows=max_broadcast_rows
+        )
         count_cols.append(F.coalesce(F.col(name), F.lit(1)))
     if not count_cols:
         return fact

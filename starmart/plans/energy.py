@@ -22,6 +22,7 @@ are never shuffled for a dimension lookup while it fits.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -36,6 +37,7 @@ from starmart.operators.aggregates import group_stats
 from starmart.operators.columns import clean_cells, drop_columns, fill_nulls, rename_columns, replace_values
 from starmart.operators.joins import fan_out, lookup_join
 from starmart.operators.keys import add_unknown_member, conform_keys, distinct_rows, first_seen_members
+from starmart.session import DEFAULT_BROADCAST_ROWS
 from starmart.sources.tables import read_declared
 
 # Consumption sectors of the department extract, in output order: agriculture, unassigned,
@@ -408,11 +410,20 @@ FACT_CONSO_DEPT_MEASURES = [c for s in SECTORS for c in (f"conso{s}", f"pdl{s}")
 
 
 def fact_conso_dept(
-    conso_dept: DataFrame, operateurs: DataFrame, departements: DataFrame, filieres: DataFrame, profile: Profile
+    conso_dept: DataFrame,
+    operateurs: DataFrame,
+    departements: DataFrame,
+    filieres: DataFrame,
+    profile: Profile,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Department consumption at source grain with operator ids; quality indexes per profile."""
-    f = lookup_join(conso_dept, operateurs, ["operateur"], ["operateur_id"])
-    f = fan_out(f, [(departements, "code_departement", "code_departement"), (filieres, "id_filiere", "id_filiere")])
+    f = lookup_join(conso_dept, operateurs, ["operateur"], ["operateur_id"], broadcast=broadcast)
+    f = fan_out(
+        f,
+        [(departements, "code_departement", "code_departement"), (filieres, "id_filiere", "id_filiere")],
+        broadcast=broadcast,
+    )
     per_sector = []
     for s in SECTORS:
         per_sector += [f"conso{s}", f"pdl{s}"] + ([f"indqual{s}"] if profile.keep_quality else [])
@@ -438,11 +449,12 @@ def fact_conso_region(
     regions: DataFrame,
     categories: DataFrame,
     secteurs_naf: DataFrame,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Full regional fact: fills, operator id, energy-type id looked up by name, dimension fan-out."""
     f = regional_fills(conso_region, FULL)
-    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"])
-    f = lookup_join(f, filieres, ["filiere"], ["id_filiere"])
+    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"], broadcast=broadcast)
+    f = lookup_join(f, filieres, ["filiere"], ["id_filiere"], broadcast=broadcast)
     f = fan_out(
         f,
         [
@@ -451,6 +463,7 @@ def fact_conso_region(
             (categories, "code_categorie_consommation", "code_categorie_consommation"),
             (secteurs_naf, "code_naf", "code_naf"),
         ],
+        broadcast=broadcast,
     )
     return f.select(
         "annee",
@@ -474,11 +487,12 @@ def fact_conso_region_keys(
     regions: DataFrame,
     categories: DataFrame,
     secteurs_naf: DataFrame,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Compact regional fact: coded energy type, -1 fills, seven keys, no measures, fan-out kept."""
     f = conso_region.withColumn("id_filiere", map_codes("filiere", ENERGY_TYPE_CODES, -1))
     f = regional_fills(f, COMPACT)
-    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"])
+    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"], broadcast=broadcast)
     f = fan_out(
         f,
         [
@@ -488,6 +502,7 @@ def fact_conso_region_keys(
             (categories, "code_categorie_consommation", "code_categorie_consommation"),
             (secteurs_naf, "code_naf", "code_naf"),
         ],
+        broadcast=broadcast,
     )
     return f.select(
         "annee", "operateur_id", "id_filiere", "code_region", "code_grand_secteur", "code_categorie_consommation", "code_naf"
@@ -499,17 +514,26 @@ PRODUCTION_MEASURES = [
 ]
 
 
-def fact_prod_elec(prod_elec_dept: DataFrame, tensions: DataFrame, profile: Profile) -> DataFrame:
-    f = lookup_join(prod_elec_dept, tensions, ["domaine_de_tension"], [profile.voltage_id])
+def fact_prod_elec(
+    prod_elec_dept: DataFrame, tensions: DataFrame, profile: Profile, broadcast: bool | None = None
+) -> DataFrame:
+    f = lookup_join(prod_elec_dept, tensions, ["domaine_de_tension"], [profile.voltage_id], broadcast=broadcast)
     return f.select("annee", "code_departement", profile.voltage_id, *PRODUCTION_MEASURES)
 
 
-def fact_prod_energy(prod_elec_dept: DataFrame, gas_stats: DataFrame, tensions: DataFrame) -> DataFrame:
+def fact_prod_energy(
+    prod_elec_dept: DataFrame, gas_stats: DataFrame, tensions: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """Compact production fact: the year's department gas statistics beside each voltage class."""
     f = lookup_join(
-        prod_elec_dept, gas_stats, ["annee", "code_departement"], ["min_igrm", "avg_igrm", "max_igrm"], null_safe=False
+        prod_elec_dept,
+        gas_stats,
+        ["annee", "code_departement"],
+        ["min_igrm", "avg_igrm", "max_igrm"],
+        null_safe=False,
+        broadcast=broadcast,
     )
-    f = lookup_join(f, tensions, ["domaine_de_tension"], [COMPACT.voltage_id])
+    f = lookup_join(f, tensions, ["domaine_de_tension"], [COMPACT.voltage_id], broadcast=broadcast)
     return f.select("annee", "code_departement", COMPACT.voltage_id, *PRODUCTION_MEASURES, "min_igrm", "avg_igrm", "max_igrm")
 
 
@@ -524,9 +548,12 @@ def fact_prod_gaz(biomethane: DataFrame) -> DataFrame:
 class EnergyStar:
     """Lazily read, stage and build the tables of one profile over the sources under ``root``.
 
-    Dimensions are persisted for the life of the build (unless ``persist`` is off), since each
-    is written, checked for size and joined; :meth:`release` frees them. Staged sources are not cached: every consumer
-    needs only a few of their columns, and a re-scan of a columnar source reads just those.
+    Dimensions (and the yearly gas table) are persisted for the life of the build, since each is
+    written, sized and joined; building one runs a single count, which both fills the cache and
+    decides whether lookups into it are broadcast. :meth:`release` frees them. With ``persist``
+    off nothing is cached and every lookup checks its own size. Staged sources are never cached:
+    every consumer needs only a few of their columns, and a re-scan of a columnar source reads
+    just those.
     """
 
     def __init__(self, spark: SparkSession, root: str, profile: Profile | str = FULL, *, persist: bool = True):
@@ -534,7 +561,9 @@ class EnergyStar:
         self.root = root
         self.profile = PROFILES[profile] if isinstance(profile, str) else profile
         self.persist = persist
+        self.max_broadcast_rows = DEFAULT_BROADCAST_ROWS
         self._persisted: list[DataFrame] = []
+        self._sizes: dict[int, int] = {}
 
     # -- sources -------------------------------------------------------------------------
     def raw(self, name: str, strip_names: bool = False) -> DataFrame:
@@ -579,8 +608,16 @@ class EnergyStar:
             return df
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
+        self._sizes[id(df)] = df.count()
         return df
 
+    def small(self, *tables: DataFrame) -> bool | None:
+        """Whether all ``tables`` (kept by this build) may be broadcast; None when a size is unknown."""
+        sizes = [self._sizes.get(id(t)) for t in tables]
+        if any(n is None for n in sizes):
+            return None
+        return max(sizes) <= self.max_broadcast_rows
+
     @cached_property
     def dim_annee(self) -> DataFrame:
         return self._keep(dim_annee(self.conso_region, self.conso_dept, self.prod_elec_dept))
@@ -623,12 +660,12 @@ class EnergyStar:
 
     # -- facts ---------------------------------------------------------------------------
     def fact_conso_dept(self) -> DataFrame:
-        return fact_conso_dept(self.conso_dept, self.dim_operateur, self.dim_departement, self.dim_filiere, self.profile)
+        dims = (self.dim_operateur, self.dim_departement, self.dim_filiere)
+        return fact_conso_dept(self.conso_dept, *dims, self.profile, broadcast=self.small(*dims))
 
     def fact_conso_region(self) -> DataFrame:
         build = fact_conso_region if self.profile.name == "full" else fact_conso_region_keys
-        return build(
-            self.conso_region,
+        dims = (
             self.dim_operateur,
             self.dim_grand_secteur,
             self.dim_filiere,
@@ -636,18 +673,31 @@ class EnergyStar:
             self.dim_category_consommation,
             self.dim_secteur_naf,
         )
+        return build(self.conso_region, *dims, broadcast=self.small(*dims))
 
     def fact_prod_elec(self) -> DataFrame:
-        return fact_prod_elec(self.prod_elec_dept, self.dim_domaine_tension, self.profile)
+        tensions = self.dim_domaine_tension
+        return fact_prod_elec(self.prod_elec_dept, tensions, self.profile, broadcast=self.small(tensions))
 
     def fact_prod_energy(self) -> DataFrame:
-        return fact_prod_energy(self.prod_elec_dept, self.gas_yearly, self.dim_domaine_tension)
+        gas, tensions = self.gas_yearly, self.dim_domaine_tension
+        return fact_prod_energy(self.prod_elec_dept, gas, tensions, broadcast=self.small(gas, tensions))
 
     def fact_prod_gaz(self) -> DataFrame:
         return fact_prod_gaz(self.biomethane)
 
+    def prepare(self, parallelism: int = 4) -> None:
+        """Build and size every dimension of the profile, several Spark jobs at a time."""
+        names = list(DIMENSION_NAMES) + (["gas_yearly"] if self.profile.name == "compact" else [])
+        for source in ("conso_region", "conso_dept", "prod_elec_dept", "prod_elec_region", "gas_month_dept"):
+            getattr(self, source)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+
     def tables(self) -> dict[str, DataFrame]:
         """Published name -> table, dimensions first."""
+        if self.persist:
+            self.prepare()
         out = {name: getattr(self, name) for name in DIMENSION_NAMES}
         if self.profile.name == "full":
             out.update(
