@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
-from starmart.functions.text import null_if_missing
+from starmart.functions.text import null_if_missing, trim_space
 from starmart.operators.aggregates import group_stats
 from starmart.operators.joins import lookup_join
 from starmart.plans import energy as E
@@ -212,3 +212,69 @@ def approx_distinct_operators(spark: SparkSession, root: str, rsd: float = 0.01)
     both = both.where(F.col("annee").isNotNull()).select("annee", null_if_missing("operateur").alias("operateur"))
     return both.groupBy("annee").agg(F.approx_count_distinct("operateur", rsd).alias("n_operators"))
 
+
+
+# -- further checks and ratios ---------------------------------------------------------------
+
+
+def operator_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Operator names that differ only by case or surrounding spaces, with their spellings.
+
+    Such variants become separate members of the operator dimension. Rows are first counted
+    per exact spelling (map-side), so only the few spellings of a name ever meet in one task.
+    """
+    cols = {"operateur": "string"}
+    both = read_declared(spark, root, "conso_region", cols).unionByName(read_declared(spark, root, "conso_dept", cols))
+    spellings = (
+        both.select(null_if_missing("operateur").alias("operateur"))
+        .where(F.col("operateur").isNotNull())
+        .groupBy("operateur")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    named = spellings.withColumn("normalized_name", F.lower(trim_space("operateur")))
+    grouped = named.groupBy("normalized_name").agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.array_sort(F.collect_list("operateur")).alias("variants"),
+        F.sum("n").alias("n_rows"),
+    )
+    return grouped.where(F.col("n_variants") >= 2)
+
+
+def conso_dept_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Department consumption lines delivered more than once, with their number of copies."""
+    raw = read_declared(spark, root, "conso_dept", {"row_no": "bigint"})
+    return raw.groupBy("row_no").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+ELECTRICITY_ID = 100
+
+
+def elec_self_sufficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Electricity produced against electricity consumed, per region and year.
+
+    Production is the department production fact summed over the six technologies and rolled up
+    to regions; consumption is the total of department rows with energy type 100. Both sides are
+    aggregated before they meet, and the ratio is NULL where consumption is missing or zero.
+    """
+    b = _build(spark, root)
+    fact = b.fact_prod_elec().where(F.col("annee").isNotNull())
+    mwh = reduce(
+        lambda a, c: a + c, [F.coalesce(F.col(f"energie_produite_annuelle_{t}_enedis_mwh"), F.lit(0.0)) for t in E.TECHNOLOGIES]
+    )
+    any_mwh = reduce(lambda a, c: a | c, [F.col(f"energie_produite_annuelle_{t}_enedis_mwh").isNotNull() for t in E.TECHNOLOGIES])
+    per_dept = fact.groupBy("code_departement", "annee").agg(F.sum(F.when(any_mwh, mwh)).alias("production_mwh"))
+    regions = b.dim_departement.select("code_departement", "code_region").distinct()
+    produced = (
+        lookup_join(per_dept, regions, ["code_departement"], ["code_region"], null_safe=False)
+        .where(F.col("code_region").isNotNull())
+        .groupBy("code_region", "annee")
+        .agg(F.sum("production_mwh").alias("production_mwh"))
+    )
+    consumed = (
+        b.conso_dept.where((F.col("id_filiere") == ELECTRICITY_ID) & F.col("annee").isNotNull() & F.col("code_region").isNotNull())
+        .groupBy("code_region", "annee")
+        .agg(F.sum("consototale").alias("consumption_mwh"))
+    )
+    both = produced.join(consumed, ["code_region", "annee"], "full_outer")
+    ratio = F.when(F.col("consumption_mwh") != 0, F.try_divide(F.col("production_mwh"), F.col("consumption_mwh")))
+    return both.select("code_region", "annee", "production_mwh", "consumption_mwh", ratio.alias("self_sufficiency"))
