@@ -22,7 +22,7 @@ from starmart.operators.joins import lookup_join
 
 def _field_pattern(sep: str) -> str:
     s = re.escape(sep)
-    return rf'{s}("(?:[^"]|"")*+"[^{s}]*|[^{s}]*)'
+    return rf'{s}("(?:[^"]++|"")*+"[^{s}]*|[^{s}]*)'
 
 
 def split_fields(line: Column | str, sep: str = ";") -> Column:
@@ -31,15 +31,23 @@ def split_fields(line: Column | str, sep: str = ";") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(_field_pattern(sep)), 1)
 
 
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+_QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def unquote(field: Column) -> Column:
-    """Text of one raw field: a quoted field loses its quotes and '""' becomes '"'."""
-    return F.when(
-        field.rlike(r'^"(?:[^"]|"")*"'),
-        F.concat(F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(field, _QUOTED, 2)),
-    ).otherwise(field)
+    """Text of one raw field: a quoted field loses its quotes and '""' becomes '"'.
+
+    Only fields that start with a quote go through the regular expressions.
+    """
+    inner = F.regexp_extract(field, _QUOTED, 1)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(
+            field.rlike(r'^"(?:[^"]++|"")*+"'),
+            F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.regexp_extract(field, _QUOTED, 2)),
+        )
+        .otherwise(field)
+    )
 
 
 def landed_headers(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -68,12 +76,18 @@ def landed_data_lines(lines: DataFrame, headers: DataFrame, sep: str = ";", how:
 
 def fields_by_name(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """Pick fields by header name: one text column per name, NULL past the end of a short line
-    or when the file's header lacks the name."""
+    or when the file's header lacks the name.
+
+    The line's fields are unquoted once, as an array, before picking; unquoting inside every
+    picked column would repeat the work per column and grow the generated code past the size
+    at which Spark stops compiling it.
+    """
+    values = df.withColumn("__values", F.transform("fields", unquote))
     cols = [F.col(k) for k in keep]
     for name in names:
         pos = F.array_position("header", F.lit(name)).cast("int")
-        cols.append(F.when(pos > 0, unquote(F.try_element_at("fields", pos))).alias(name))
-    return df.select(*cols)
+        cols.append(F.when(pos > 0, F.try_element_at("__values", pos)).alias(name))
+    return values.select(*cols)
 
 
 # Options shared by the CSV writer and reader so that a folder reads back exactly as written.
