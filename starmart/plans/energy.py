@@ -38,6 +38,7 @@ from starmart.operators.columns import clean_cells, drop_columns, fill_nulls, re
 from starmart.operators.joins import fan_out, lookup_join
 from starmart.operators.keys import add_unknown_member, conform_keys, distinct_rows, first_seen_members
 from starmart.session import DEFAULT_BROADCAST_ROWS
+from starmart.sources.delimited import read_delimited_table
 from starmart.sources.tables import read_declared
 
 # Consumption sectors of the department extract, in output order: agriculture, unassigned,
@@ -548,6 +549,9 @@ def fact_prod_gaz(biomethane: DataFrame) -> DataFrame:
 class EnergyStar:
     """Lazily read, stage and build the tables of one profile over the sources under ``root``.
 
+    Sources are Parquet tables by default, or the delimited extracts themselves with
+    ``source_format='csv'`` (header matched by name, long lines skipped, cells typed).
+
     Dimensions (and the yearly gas table) are persisted for the life of the build, since each is
     written, sized and joined; building one runs a single count, which both fills the cache and
     decides whether lookups into it are broadcast. :meth:`release` frees them. With ``persist``
@@ -556,9 +560,18 @@ class EnergyStar:
     just those.
     """
 
-    def __init__(self, spark: SparkSession, root: str, profile: Profile | str = FULL, *, persist: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        profile: Profile | str = FULL,
+        *,
+        persist: bool = True,
+        source_format: str = "parquet",
+    ):
         self.spark = spark
         self.root = root
+        self.source_format = source_format
         self.profile = PROFILES[profile] if isinstance(profile, str) else profile
         self.persist = persist
         self.max_broadcast_rows = DEFAULT_BROADCAST_ROWS
@@ -567,6 +580,10 @@ class EnergyStar:
 
     # -- sources -------------------------------------------------------------------------
     def raw(self, name: str, strip_names: bool = False) -> DataFrame:
+        """Source ``name`` by its declared columns: ``<root>/<name>.parquet`` or, with
+        ``source_format='csv'``, the ``;``-separated file or folder ``<root>/<name>.csv``."""
+        if self.source_format == "csv":
+            return read_delimited_table(self.spark, f"{self.root.rstrip('/')}/{name}.csv", SOURCES[name])
         return read_declared(self.spark, self.root, name, SOURCES[name], strip_names=strip_names)
 
     def check_sources(self) -> None:

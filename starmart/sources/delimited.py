@@ -12,12 +12,13 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.text import trim_space
 from starmart.operators.joins import lookup_join
+from starmart.sources.tables import type_text_columns
 
 
 def _field_pattern(sep: str) -> str:
@@ -62,13 +63,20 @@ def landed_headers(lines: DataFrame, sep: str = ";") -> DataFrame:
     )
 
 
-def landed_data_lines(lines: DataFrame, headers: DataFrame, sep: str = ";", how: str = "inner") -> DataFrame:
+def landed_data_lines(
+    lines: DataFrame,
+    headers: DataFrame,
+    sep: str = ";",
+    how: str = "inner",
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Non-empty data lines (line_no above 1) split into fields, beside their file's header.
 
     Adds ``fields``, ``n_fields``, ``header``, ``header_fields`` and ``kept``: a line is kept when
     it has no more fields than its header; a shorter line is kept and later padded with NULL.
+    ``carry`` names further line columns to keep.
     """
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("file_name", "line_no", "line")
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("file_name", "line_no", "line", *carry)
     data = data.withColumn("fields", split_fields("line", sep)).withColumn("n_fields", F.size("fields").cast("int"))
     joined = lookup_join(data, headers, ["file_name"], ["header", "header_fields"], null_safe=False, how=how)
     return joined.withColumn("kept", F.col("n_fields") <= F.col("header_fields"))
@@ -138,3 +146,75 @@ def read_csv(
             for f in schema.fields
         ]
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as ``file_name``, ``line_no`` (1-based within its
+    file), ``row_no`` (1-based across all files in name order) and ``line``.
+
+    Files are split into blocks and read in parallel like any text source. Within a block the
+    lines keep their order, so a line's number is its block's offset plus its place in the
+    block; block offsets are a prefix sum over one small row per block. No file is ever read by
+    a single task or collected. Empty lines are kept (and numbered), as in the file. A quoted
+    cell holding a line break is split like any other line.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__blk"),
+        F.monotonically_increasing_id().alias("__pos"),
+        F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file_name", "__blk").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    earlier = Window.orderBy("file_name", "__blk").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_name").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "file_name",
+        "__blk",
+        "__first",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__row_off"),
+        F.coalesce(F.sum("__n").over(in_file), F.lit(0)).alias("__line_off"),
+    )
+    numbered = lookup_join(raw, blocks, ["file_name", "__blk"], ["__first", "__row_off", "__line_off"], null_safe=False)
+    within = F.col("__pos") - F.col("__first")
+    return numbered.select(
+        "file_name",
+        (F.col("__line_off") + within + 1).cast("long").alias("line_no"),
+        (F.col("__row_off") + within + 1).cast("long").alias("row_no"),
+        "line",
+    )
+
+
+def read_delimited_table(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    *,
+    sep: str = ";",
+    order_column: str | None = "row_no",
+) -> DataFrame:
+    """Read delimited files with a header into the declared ``columns``, found by header name.
+
+    Header names are matched after removing surrounding white space, so column order may differ
+    between files. A line with more fields than its header is skipped and a shorter one padded
+    with NULL; cells are typed by declaration with missing-value tokens read as NULL. When
+    ``order_column`` is declared but absent from the files, it is filled with the line's
+    position across all files, which then serves as first-seen order. Fails up front, naming
+    them, when a declared column is missing from any file's header.
+    """
+    lines = read_lines(spark, path)
+    heads = landed_headers(lines, sep)
+    lacking = heads.select(
+        *[F.sum(F.when(~F.array_contains("header", n), 1).otherwise(0)).alias(n) for n in columns]
+    ).first()
+    absent = {n for n in columns if lacking is not None and (lacking[n] or 0) > 0}
+    fill_order = order_column in absent
+    absent.discard(order_column)
+    if absent:
+        raise ValueError(f"delimited source {path} lacks column(s): {', '.join(sorted(absent))}")
+    names = [c for c in columns if not (fill_order and c == order_column)]
+    parsed = landed_data_lines(lines, heads, sep, carry=("row_no",))
+    picked = fields_by_name(parsed.where(F.col("kept")), names, keep=("row_no",) if fill_order else ())
+    typed = type_text_columns(picked, {n: columns[n] for n in names})
+    if fill_order:
+        typed = typed.withColumn(order_column, F.col("row_no").cast(columns[order_column]))
+    return typed.select(*[F.col(f"`{n}`") for n in columns])
