@@ -5,6 +5,7 @@ from starmart.functions.dates import month_of, parse_date, year_of
 from starmart.functions.numeric import nan_to_null, safe_ratio
 from starmart.functions.text import (
     MISSING_TOKENS,
+    cast_to_string,
     coerce_double,
     coerce_int_lenient,
     coerce_int_strict,
@@ -19,6 +20,7 @@ from starmart.functions.text import (
 __all__ = [
     "MISSING_TOKENS",
     "array_to_text",
+    "cast_to_string",
     "coerce_double",
     "coerce_int_lenient",
     "coerce_int_strict",

@@ -113,3 +113,8 @@ def map_codes(col: Column | str, mapping: Mapping[str, int], default: int = -1)
     for text, code in reversed(list(mapping.items())):
         out = F.when(c == F.lit(text), F.lit(code).cast("bigint")).otherwise(out)
     return out
+
+
+def cast_to_string(col: Column | str) -> Column:
+    """A code column as text: integers in plain decimal, NULL stays NULL (never the text 'nan')."""
+    return as_column(col).cast("string")

@@ -7,6 +7,8 @@ jobs return one table of the star; the profile jobs build, write and audit a who
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -280,11 +282,12 @@ def run_profile(spark: SparkSession, root: str, out_root: str, profile: str) ->
 
 def readback(spark: SparkSession, out_root: str, schemas: dict[str, T.StructType]) -> DataFrame:
     """Read the three compact facts back with their declared schemas: name, rows, columns."""
-    rows = []
-    for name in E.COMPACT.fact_names:
-        path = _published_location(spark, out_root, "compact", name)
-        df = read_csv(spark, path, schemas[name])
-        rows.append((name, df.count(), len(df.columns)))
+    def read_one(name: str) -> tuple[str, int, int]:
+        df = read_csv(spark, _published_location(spark, out_root, "compact", name), schemas[name])
+        return name, df.count(), len(df.columns)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(read_one, E.COMPACT.fact_names))
     schema = "table_name string, n_rows bigint, n_columns int"
     return spark.createDataFrame(rows, schema)
 

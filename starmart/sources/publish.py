@@ -117,6 +117,8 @@ def table_audit(
     profile: str,
     expected: Sequence[str],
     schemas: Mapping[str, T.StructType],
+    *,
+    parallelism: int = 4,
 ) -> DataFrame:
     """One row per expected name: present when the current manifest lists it and it reads back.
 
@@ -124,17 +126,19 @@ def table_audit(
     table's declared columns for the read; a table without a declared schema counts as absent.
     """
     listed = {r["table_name"]: r for r in current_manifest(spark, root, profile).collect()}
-    rows = []
-    for name in expected:
+
+    def check(name: str) -> tuple[str, bool, int | None]:
         entry = listed.get(name)
         if entry is None or name not in schemas:
-            rows.append((name, False, None))
-            continue
+            return name, False, None
         try:
             read = _count_written(spark, entry["location"], schemas[name]) + (entry["blank_lines"] or 0)
-            rows.append((name, read == entry["n_rows"], entry["n_rows"] if read == entry["n_rows"] else None))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            rows.append((name, False, None))
+            return name, False, None
+        return (name, True, entry["n_rows"]) if read == entry["n_rows"] else (name, False, None)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(check, expected))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)

@@ -98,3 +98,29 @@ def test_add_unknown_member_is_union_all(spark):
     dim = spark.createDataFrame([(-1, "unknown"), (100, "Electricité")], "id bigint, name string")
     out = add_unknown_member(dim, {"id": -1, "name": "unknown"})
     assert out.count() == 3
+
+
+def test_select_and_rename_are_checked(spark):
+    from starmart.operators import rename_columns, select_columns
+
+    df = spark.createDataFrame([(1, "x", 2.0)], "a int, `conso / pdl` string, c double")
+    assert select_columns(df, ["c", "conso / pdl"]).columns == ["c", "conso / pdl"]
+    with pytest.raises(MissingColumnsError, match="nope"):
+        select_columns(df, ["nope"])
+    assert rename_columns(df, {"a": "b"}).columns == ["b", "conso / pdl", "c"]
+    with pytest.raises(MissingColumnsError):
+        rename_columns(df, {"zz": "b"})
+
+
+def test_composite_key_lookup_is_not_null_safe(spark):
+    fact = spark.createDataFrame([(2021, "01"), (2021, None), (2022, "01")], "annee int, code string")
+    stats = spark.createDataFrame([(2021, "01", 3.0), (2021, None, 9.0)], "annee int, code string, avg double")
+    got = sorted(map(tuple, lookup_join(fact, stats, ["annee", "code"], ["avg"], null_safe=False).collect()), key=str)
+    assert got == sorted([(2021, "01", 3.0), (2021, None, None), (2022, "01", None)], key=str)
+
+
+def test_cast_to_string_keeps_null(spark):
+    from starmart.functions import cast_to_string
+
+    df = spark.createDataFrame([(1,), (None,), (971,)], "c bigint")
+    assert [r[0] for r in df.select(cast_to_string("c")).collect()] == ["1", None, "971"]
