@@ -22,7 +22,7 @@ from starmart.functions.text import zero_pad as zero_pad_column
 from starmart.operators.columns import drop_columns as drop_named_columns
 from starmart.operators.keys import first_seen_members
 from starmart.plans import energy as E
-from starmart.session import fresh_dir
+from starmart.session import fresh_dir, run_id
 from starmart.sources.delimited import read_csv, write_csv
 from starmart.sources.publish import current_manifest
 from starmart.sources.publish import publish_tables as publish
@@ -256,12 +256,22 @@ FULL_TABLES: tuple[str, ...] = E.DIMENSION_NAMES + tuple(E.FULL.fact_names)
 COMPACT_TABLES: tuple[str, ...] = E.DIMENSION_NAMES + tuple(E.COMPACT.fact_names)
 
 
-def build_and_publish(spark: SparkSession, root: str, out_root: str, profile: str) -> tuple[DataFrame, dict[str, T.StructType]]:
+def build_and_publish(
+    spark: SparkSession, root: str, out_root: str, profile: str, source_format: str = "parquet"
+) -> tuple[DataFrame, dict[str, T.StructType]]:
     """Build every table of ``profile`` from the sources under ``root`` and publish them under
-    ``out_root``; returns the manifest and each table's schema."""
-    build = E.EnergyStar(spark, root, profile, persist=True)
+    ``out_root``; returns the manifest and each table's schema.
+
+    Every source of the profile is read by its declared columns and staged. Over columnar
+    sources staging stays a view: each dimension and fact scans only the columns it needs,
+    which reads less than writing and re-reading a full staged copy. Delimited sources are
+    parsed once into staged Parquet tables, from which everything else is built.
+    """
+    build = E.EnergyStar(spark, root, profile, persist=True, source_format=source_format)
     build.check_sources()
     try:
+        if build.source_format != "parquet":
+            build.stage_all(f"{out_root.rstrip('/')}/{profile}/_staged/run={run_id()}")
         tables = build.tables()
         schemas = {name: df.schema for name, df in tables.items()}
         manifest = publish(spark, tables, out_root, profile)
@@ -271,9 +281,9 @@ def build_and_publish(spark: SparkSession, root: str, out_root: str, profile: st
     return manifest, schemas
 
 
-def run_profile(spark: SparkSession, root: str, out_root: str, profile: str) -> DataFrame:
+def run_profile(spark: SparkSession, root: str, out_root: str, profile: str, source_format: str = "parquet") -> DataFrame:
     """Build and publish a profile, read the compact facts back, and audit the published set."""
-    manifest, schemas = build_and_publish(spark, root, out_root, profile)
+    manifest, schemas = build_and_publish(spark, root, out_root, profile, source_format)
     if profile == "compact":
         check_readback(readback(spark, out_root, schemas), manifest)
     names = FULL_TABLES if profile == "full" else COMPACT_TABLES

@@ -619,6 +619,38 @@ class EnergyStar:
     def biomethane(self) -> DataFrame:
         return stage_biomethane(self.raw("biomethane_sites"))
 
+    STAGED = {
+        "conso_region": "conso_region",
+        "conso_dept": "conso_dept",
+        "prod_elec_dept": "prod_elec_dept",
+        "prod_elec_region": "prod_elec_region",
+        "gas_month_dept": "gas_month_dept",
+        "gas_month_region": "gas_month_region",
+        "biomethane_sites": "biomethane",
+    }
+
+    def stage_all(self, folder: str, parallelism: int = 4) -> dict[str, str]:
+        """Write every staged source of the profile as Parquet under ``folder`` and build the rest
+        of the profile from those staged tables; returns source name -> staged location.
+
+        Cleaning then runs once per source rather than once per dimension or fact, and the
+        staged tables are a recovery point: losing executors later never re-reads the raw files.
+        """
+        names = [n for n in self.profile.sources]
+
+        def write(name: str) -> tuple[str, str]:
+            location = f"{folder}/{name}"
+            getattr(self, self.STAGED[name]).write.mode("errorifexists").parquet(location)
+            return name, location
+
+        for name in names:
+            getattr(self, self.STAGED[name])
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            locations = dict(pool.map(write, names))
+        for name, location in locations.items():
+            self.__dict__[self.STAGED[name]] = self.spark.read.parquet(location)
+        return locations
+
     # -- dimensions ----------------------------------------------------------------------
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.persist:

@@ -56,3 +56,15 @@ def test_read_lines_numbers_lines_exactly(spark, tmp_path):
     (tmp_path / "a.txt").write_text("h\ny\n", encoding="utf-8")
     got = sorted((os.path.basename(r.file_name), r.line_no, r.row_no, r.line) for r in read_lines(spark, str(tmp_path)).collect())
     assert got == [("a.txt", 1, 1, "h"), ("a.txt", 2, 2, "y"), ("b.txt", 1, 3, "h"), ("b.txt", 2, 4, ""), ("b.txt", 3, 5, "x;1")]
+
+
+def test_profile_job_over_delimited_sources(spark, sf001, tmp_path):
+    from starmart.jobs.energy import run_profile
+
+    src = tmp_path / "src"
+    src.mkdir()
+    to_csv_folder(sf001, src)
+    audit = {r.table_name: (r.present, r.n_rows) for r in run_profile(spark, str(src), str(tmp_path / "out"), "full", "csv").collect()}
+    expected = {name: df.count() for name, df in E.EnergyStar(spark, sf001, "full").tables().items()}
+    assert audit == {name: (True, n) for name, n in expected.items()}
+    assert (tmp_path / "out" / "full" / "_staged").exists()
