@@ -4,16 +4,17 @@ The yearly mean, minimum and maximum are a streaming aggregation: Spark keeps on
 per (department, year) in its checkpointed state store, so late months and revised figures
 update their year whenever they arrive, and no row is dropped for being late (there is no
 watermark; the number of groups is bounded by departments times years). Each micro-batch
-publishes the whole current result as a new version folder; the newest version is the table.
+publishes the whole current result as a new write-once version (see
+:mod:`starmart.streaming.commits`); the newest committed version is the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans import energy as E
+from starmart.streaming.commits import attempt_path, commit, committed, new_attempt, read_committed
 
 
 def yearly_gas(monthly: DataFrame) -> DataFrame:
@@ -22,8 +23,16 @@ def yearly_gas(monthly: DataFrame) -> DataFrame:
     return E.gas_yearly(staged)
 
 
+YEARLY_SCHEMA = "code_departement string, annee int, avg_igrm double, min_igrm double, max_igrm double"
+
+
 def _publish(batch: DataFrame, batch_id: int, out: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+    spark = batch.sparkSession
+    if batch_id in committed(spark, out):
+        return
+    attempt = new_attempt()
+    batch.write.parquet(attempt_path(out, "yearly", batch_id, attempt))
+    commit(spark, out, batch_id, attempt)
 
 
 def start_gas_yearly(
@@ -45,7 +54,7 @@ def start_gas_yearly(
 
 
 def current_yearly(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published version of the yearly table."""
-    versions = spark.read.parquet(out)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
+    """The newest committed version of the yearly table."""
+    done = committed(spark, out)
+    latest = max(done, default=None)
+    return read_committed(spark, out, "yearly", YEARLY_SCHEMA, done, keep=lambda b: b == latest)

@@ -1,18 +1,18 @@
 """Continuous staging of landed extract lines into typed regional rows.
 
 Lines arrive in any split into micro-batches; a file's header (line 1) may arrive after some
-of its data lines. Each micro-batch ``k`` writes only folders named after ``k``:
+of its data lines. Micro-batch ``k`` writes, each into a write-once attempt folder (see
+:mod:`starmart.streaming.commits`):
 
-* ``headers/batch=k``    headers first seen in the batch (one small row per file)
-* ``staged/batch=k``     typed rows of kept lines whose header is known
-* ``quarantine/batch=k`` lines with more fields than their header
-* ``pending/batch=k``    data lines whose header has not arrived yet
+* ``headers``    headers first seen in the batch (one small row per file)
+* ``staged``     typed rows of kept lines whose header is known
+* ``quarantine`` lines with more fields than their header
+* ``pending``    data lines whose header has not arrived yet
 
 A data line of batch ``k`` is parsed against all headers up to ``k``; a line pending from an
 earlier batch is parsed in the batch that brings its header, against that batch's headers
-only, so it is staged exactly once. A replayed batch rewrites its own folders with the same
-rows, and Spark's checkpoint replays a batch with the same input, so a restart at any point
-neither loses nor repeats a row.
+only, so it is staged exactly once. With Spark's checkpoint replaying an unfinished batch on
+the same input, a restart at any point neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans import landed as L
+from starmart.streaming.commits import attempt_path, commit, committed, new_attempt, read_committed
 
 LINE_SCHEMA = T.StructType(
     [
@@ -34,19 +35,6 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType, until: int, inclusive: bool) -> DataFrame:
-    """Rows written by earlier batches (``batch < until``, or ``<=`` when ``inclusive``)."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], full)
-    keep = F.col("batch") <= until if inclusive else F.col("batch") < until
-    return df.where(keep)
-
-
 HEADER_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -58,27 +46,34 @@ HEADER_SCHEMA = T.StructType(
 PENDING_SCHEMA = T.StructType([f for f in LINE_SCHEMA.fields if f.name != "line_id"])
 
 
+STAGED_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} {t}" for c, t in L.LANDED_TYPES.items())
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, n_fields int, header_fields int"
+
+
 def stage_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Process one micro-batch of landed lines into the folders under ``out``."""
+    """Process one micro-batch of landed lines into the tables under ``out``."""
     spark = batch.sparkSession
+    done = committed(spark, out)
+    if batch_id in done:
+        return
+    attempt = new_attempt()
     lines = batch.select("file_name", "line_no", "line").persist()
     try:
-        new_headers = L.headers(lines)
-        new_headers.write.mode("overwrite").parquet(f"{out}/headers/batch={batch_id}")
-        known = _read_batches(spark, f"{out}/headers", HEADER_SCHEMA, batch_id, inclusive=True).drop("batch")
-        arrived = spark.read.parquet(f"{out}/headers/batch={batch_id}")
-
-        current = L.data_lines(lines, known, how="left")
-        waiting = _read_batches(spark, f"{out}/pending", PENDING_SCHEMA, batch_id, inclusive=False).drop("batch")
+        L.headers(lines).write.parquet(attempt_path(out, "headers", batch_id, attempt))
+        arrived = spark.read.schema(HEADER_SCHEMA).parquet(attempt_path(out, "headers", batch_id, attempt))
+        earlier = read_committed(spark, out, "headers", HEADER_SCHEMA, done, keep=lambda b: b < batch_id)
+        current = L.data_lines(lines, earlier.unionByName(arrived), how="left")
+        waiting = read_committed(spark, out, "pending", PENDING_SCHEMA, done, keep=lambda b: b < batch_id)
         resolved = L.data_lines(waiting, arrived, how="inner")
 
         parsed = current.where(F.col("header").isNotNull()).unionByName(resolved).persist()
-        current.where(F.col("header").isNull()).select("file_name", "line_no", "line").write.mode("overwrite").parquet(
-            f"{out}/pending/batch={batch_id}"
+        current.where(F.col("header").isNull()).select("file_name", "line_no", "line").write.parquet(
+            attempt_path(out, "pending", batch_id, attempt)
         )
-        L.typed(L.scanned(parsed)).write.mode("overwrite").parquet(f"{out}/staged/batch={batch_id}")
-        L.quarantined(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        L.typed(L.scanned(parsed)).write.parquet(attempt_path(out, "staged", batch_id, attempt))
+        L.quarantined(parsed).write.parquet(attempt_path(out, "quarantine", batch_id, attempt))
         parsed.unpersist()
+        commit(spark, out, batch_id, attempt)
     finally:
         lines.unpersist()
 
@@ -98,9 +93,9 @@ def start_landed_stage(
 
 def staged_rows(spark: SparkSession, out: str) -> DataFrame:
     """The staged table so far: one typed row per kept data line."""
-    return spark.read.parquet(f"{out}/staged").drop("batch")
+    return read_committed(spark, out, "staged", STAGED_SCHEMA, committed(spark, out))
 
 
 def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
     """Lines set aside so far for having too many fields."""
-    return spark.read.parquet(f"{out}/quarantine").drop("batch")
+    return read_committed(spark, out, "quarantine", QUARANTINE_SCHEMA, committed(spark, out))

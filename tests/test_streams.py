@@ -75,3 +75,15 @@ def test_gas_stream_late_rows_and_restart(spark, odd, tmp_path):
     run()
     expected = energy.gas_yearly(spark, odd).collect()
     assert_same_rows(gas.current_yearly(spark, str(tmp_path / "out")).collect(), expected, "gas_yearly_stream")
+
+
+def test_uncommitted_attempt_is_ignored_and_batch_redone(spark, sf001, tmp_path):
+    from starmart.streaming.commits import attempt_path
+
+    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet")
+    out = str(tmp_path / "out")
+    # An attempt that stopped after writing part of its staged rows, before its commit marker.
+    landed.csv_typed_nulls(spark, sf001).limit(5).write.parquet(attempt_path(out, "staged", 0, "a0000"))
+    assert landed_stream.staged_rows(spark, out).count() == 0
+    landed_stream.stage_batch(lines, 0, out)
+    assert landed_stream.staged_rows(spark, out).count() == landed.csv_scan(spark, sf001).count()
