@@ -18,6 +18,7 @@ from starmart.functions.dates import month_of
 from starmart.functions.text import null_if_missing, trim_space
 from starmart.operators.aggregates import group_stats
 from starmart.operators.joins import lookup_join
+from starmart.operators.keys import latest_before
 from starmart.plans import energy as E
 from starmart.sources.tables import read_declared
 
@@ -278,3 +279,24 @@ def elec_self_sufficiency(spark: SparkSession, root: str) -> DataFrame:
     both = produced.join(consumed, ["code_region", "annee"], "full_outer")
     ratio = F.when(F.col("consumption_mwh") != 0, F.try_divide(F.col("production_mwh"), F.col("consumption_mwh")))
     return both.select("code_region", "annee", "production_mwh", "consumption_mwh", ratio.alias("self_sufficiency"))
+
+
+# Yearly sources whose lines are expected in time order.
+YEARLY_SOURCES: tuple[str, ...] = ("conso_region", "conso_dept", "prod_elec_dept", "prod_elec_region", "biomethane_sites")
+
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the yearly extracts whose year is older than a year already seen on an earlier line.
+
+    Re-delivered copies of a line (equal ``row_no``) count once. The latest earlier year is a
+    prefix maximum along the line numbers, computed block by block, so no window ever holds a
+    whole extract.
+    """
+    parts = []
+    for name in YEARLY_SOURCES:
+        lines = read_declared(spark, root, name, {"row_no": "bigint", "annee": "int"})
+        lines = lines.groupBy("row_no").agg(F.max("annee").alias("annee"))
+        seen = latest_before(lines, "row_no", "annee", "latest_before")
+        late = seen.where(F.col("annee") < F.col("latest_before"))
+        parts.append(late.select(F.lit(name).alias("source"), "row_no", "annee", F.col("latest_before").cast("int")))
+    return _union(parts)

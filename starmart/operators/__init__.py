@@ -20,6 +20,8 @@ from starmart.operators.keys import (
     distinct_rows,
     first_seen_ids,
     first_seen_members,
+    latest_before,
+    prefix_aggregate,
     prefix_offsets,
     serial_ids,
 )
@@ -37,8 +39,10 @@ __all__ = [
     "first_seen_ids",
     "first_seen_members",
     "group_stats",
+    "latest_before",
     "lookup_join",
     "member_counts",
+    "prefix_aggregate",
     "prefix_offsets",
     "rename_columns",
     "replace_values",

@@ -33,28 +33,63 @@ def conform_keys(frames: Sequence[DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def prefix_offsets(
+def prefix_aggregate(
     df: DataFrame,
     block: Sequence[Column],
     within: Sequence[Column],
-    weight: Column,
+    value: Column,
     out: str,
+    how: str = "sum",
 ) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows that come earlier in the order.
+    """Add ``out``: the sum (``how='sum'``, 0 when nothing comes earlier) or the maximum
+    (``how='max'``, NULL when nothing comes earlier) of ``value`` over all earlier rows.
 
     The order is ``block`` then ``within``; ``block`` must be constant on contiguous stretches of
-    it. Each block is summed in its own task, and only the per-block totals are ordered globally.
+    it. Each block is aggregated in its own task, and only the per-block totals, one row per
+    block, are ordered globally.
     """
-    framed = df.withColumn("__blk", F.struct(*block)).withColumn("__w", weight.cast("long"))
+    agg = F.sum if how == "sum" else F.max
+    framed = df.withColumn("__blk", F.struct(*block)).withColumn("__w", value)
     before = Window.partitionBy("__blk").orderBy(*within).rowsBetween(Window.unboundedPreceding, -1)
-    framed = framed.withColumn("__in", F.coalesce(F.sum("__w").over(before), F.lit(0)))
-    totals = framed.groupBy("__blk").agg(F.sum("__w").alias("__bw"))
+    framed = framed.withColumn("__in", agg("__w").over(before))
+    totals = framed.groupBy("__blk").agg(agg("__w").alias("__bw"))
     earlier_blocks = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("__boff", F.coalesce(F.sum("__bw").over(earlier_blocks), F.lit(0)))
-    numbered = lookup_join(framed, totals, ["__blk"], ["__boff"], null_safe=False)
-    return numbered.withColumn(out, (F.col("__boff") + F.col("__in")).cast("long")).drop(
-        "__blk", "__w", "__in", "__boff"
-    )
+    totals = totals.withColumn("__boff", agg("__bw").over(earlier_blocks))
+    combined = lookup_join(framed, totals, ["__blk"], ["__boff"], null_safe=False)
+    if how == "sum":
+        result = F.coalesce(F.col("__boff"), F.lit(0)) + F.coalesce(F.col("__in"), F.lit(0))
+    else:
+        result = F.greatest(F.col("__boff"), F.col("__in"))
+    return combined.withColumn(out, result).drop("__blk", "__w", "__in", "__boff")
+
+
+def prefix_offsets(
+    df: DataFrame,
+    block: Sequence[Column],
+    within: Sequence[Column],
+    weight: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over all rows that come earlier in the order."""
+    summed = prefix_aggregate(df, block, within, weight.cast("long"), out, "sum")
+    return summed.withColumn(out, F.col(out).cast("long"))
+
+
+def latest_before(
+    df: DataFrame,
+    order: str,
+    value: str,
+    out: str,
+    *,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` on rows with a smaller ``order`` (NULL for the first).
+
+    ``order`` must be a unique integer position (e.g. a line number); rows are never gathered
+    into one task, whatever the table size.
+    """
+    block = [F.floor(F.col(order) / F.lit(block_width))]
+    return prefix_aggregate(df, block, [F.col(order)], F.col(value), out, "max")
 
 
 def first_seen_ids(

@@ -124,3 +124,18 @@ def test_cast_to_string_keeps_null(spark):
 
     df = spark.createDataFrame([(1,), (None,), (971,)], "c bigint")
     assert [r[0] for r in df.select(cast_to_string("c")).collect()] == ["1", None, "971"]
+
+
+@pytest.mark.parametrize("block_width", [4, 1 << 16])
+def test_latest_before_is_a_prefix_maximum(spark, block_width):
+    from starmart.operators import latest_before
+
+    values = [5, 3, None, 9, 1, 9, 2, 11, None, 4, 12, 0, 7]
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "pos bigint, v int").repartition(3)
+    got = {r.pos: r.m for r in latest_before(df, "pos", "v", "m", block_width=block_width).collect()}
+    expected, best = {}, None
+    for i, v in enumerate(values):
+        expected[i + 1] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == expected
