@@ -55,7 +55,9 @@ def prefix_aggregate(
     totals = framed.groupBy("__blk").agg(agg("__w").alias("__bw"))
     earlier_blocks = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("__boff", agg("__bw").over(earlier_blocks))
-    combined = lookup_join(framed, totals, ["__blk"], ["__boff"], null_safe=False)
+    # A block holds a bounded number of rows, so no key is hot: past the broadcast bound a
+    # plain shuffle join (one salt bucket) is enough.
+    combined = lookup_join(framed, totals, ["__blk"], ["__boff"], null_safe=False, salt_buckets=1)
     if how == "sum":
         result = F.coalesce(F.col("__boff"), F.lit(0)) + F.coalesce(F.col("__in"), F.lit(0))
     else:

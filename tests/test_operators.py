@@ -139,3 +139,14 @@ def test_latest_before_is_a_prefix_maximum(spark, block_width):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_numbering_without_broadcast(spark, monkeypatch):
+    import starmart.operators.joins as joins
+
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins.lookup_join, "__kwdefaults__", {**joins.lookup_join.__kwdefaults__, "max_broadcast_rows": 0})
+    rows = [(g, p) for g in (3, 1, 7) for p in range(g)]
+    df = spark.createDataFrame(rows, "g bigint, p int")
+    got = sorted((r.g, r.p, r.id) for r in serial_ids(df, "g", "p", "id", start=1, block_width=2).collect())
+    assert got == [(g, p, i + 1) for i, (g, p) in enumerate(sorted(rows))]
