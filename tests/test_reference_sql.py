@@ -4,12 +4,13 @@ import pytest
 
 import starmart.jobs.analysis as analysis
 import starmart.jobs.energy as energy
+import starmart.jobs.steps as steps
 from starmart.jobs import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_result
 
 
 def job(name):
-    for module in (energy, analysis):
+    for module in (steps, energy, analysis):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
