@@ -300,3 +300,21 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
         late = seen.where(F.col("annee") < F.col("latest_before"))
         parts.append(late.select(F.lit(name).alias("source"), "row_no", "annee", F.col("latest_before").cast("int")))
     return _union(parts)
+
+
+def late_gas_months(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the monthly gas indicators whose month is older than a month already seen on an
+    earlier line, as a delivery-order report.
+
+    Re-delivered copies of a line (equal ``row_no``) count once, and a line without a date is
+    never late but does not interrupt the comparison. As in :func:`late_rows`, the latest
+    earlier month is a prefix maximum along the line numbers, computed block by block.
+    """
+    b = _build(spark, root, "compact")
+    parts = []
+    for name in ("gas_month_dept", "gas_month_region"):
+        lines = getattr(b, name).groupBy("row_no").agg(F.max(month_of("date")).alias("month"))
+        seen = latest_before(lines, "row_no", "month", "latest_before")
+        late = seen.where(F.col("month") < F.col("latest_before"))
+        parts.append(late.select(F.lit(name).alias("source"), "row_no", "month", "latest_before"))
+    return _union(parts)
