@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
+from starmart.functions.numeric import nan_to_null
 from starmart.functions.text import null_if_missing, trim_space
 from starmart.operators.aggregates import group_stats
 from starmart.operators.joins import lookup_join
@@ -318,3 +319,52 @@ def late_gas_months(spark: SparkSession, root: str) -> DataFrame:
         late = seen.where(F.col("month") < F.col("latest_before"))
         parts.append(late.select(F.lit(name).alias("source"), "row_no", "month", "latest_before"))
     return _union(parts)
+
+
+def conso_region_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Staged regional rows with each re-delivered line kept once.
+
+    Copies of a line carry the same ``row_no`` and identical values, so one distinct pass over
+    whole rows removes them; its shuffle hashes every column, line number included, so no value
+    (not even the largest operator) gathers in one task.
+    """
+    return _build(spark, root).conso_region.distinct()
+
+
+# Yearly consumption sources, with the column holding each line's consumption.
+CONSUMPTION_MEASURES: dict[str, str] = {"conso_region": "conso", "conso_dept": "consototale"}
+
+
+def redelivery_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """How much re-delivered lines inflate the yearly consumption extracts: per source and year,
+    delivered rows against distinct lines, and consumption summed over all rows against
+    consumption summed once per line.
+
+    Rows are first reduced to one per line with its number of copies (a shuffle on the line
+    number), then summed per year, combined map-side before the small per-year shuffle.
+    """
+    parts = []
+    for name, measure in CONSUMPTION_MEASURES.items():
+        raw = read_declared(spark, root, name, {"row_no": "bigint", "annee": "int", measure: "double"})
+        per_line = raw.groupBy("row_no").agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.max("annee").alias("annee"),
+            F.max(nan_to_null(measure)).alias("value"),
+        )
+        yearly = per_line.groupBy("annee").agg(
+            F.sum("copies").alias("delivered_rows"),
+            F.count(F.lit(1)).alias("distinct_lines"),
+            F.sum(F.col("value") * F.col("copies")).alias("delivered_conso"),
+            F.sum("value").alias("distinct_conso"),
+        )
+        parts.append(
+            yearly.select(
+                F.lit(name).alias("source"),
+                "annee",
+                "delivered_rows",
+                "distinct_lines",
+                "delivered_conso",
+                "distinct_conso",
+            )
+        )
+    return _union(parts)
