@@ -242,6 +242,31 @@ def operator_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return grouped.where(F.col("n_variants") >= 2)
 
 
+def operator_canonical_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The operator dimension with spelling variants (names equal up to case and surrounding
+    spaces) mapped to one canonical member: the variant seen first, and its id.
+
+    Facts keep their first-seen operator ids; this table lets a reader fold the variants of
+    one operator together. It is dimension-sized, and both joins back are broadcast only after
+    the dimension's size is checked.
+    """
+    b = _build(spark, root)
+    operators = b.dim_operateur
+    small = b.small(operators)
+    named = operators.withColumn("normalized_name", F.lower(trim_space("operateur")))
+    canonical = named.groupBy("normalized_name").agg(F.min("operateur_id").alias("canonical_id"))
+    canonical = lookup_join(
+        canonical,
+        operators,
+        {"canonical_id": "operateur_id"},
+        {"operateur": "canonical_operateur"},
+        null_safe=False,
+        broadcast=small,
+    )
+    out = lookup_join(named, canonical, ["normalized_name"], ["canonical_operateur", "canonical_id"], broadcast=small)
+    return out.select("operateur", "operateur_id", "normalized_name", "canonical_operateur", "canonical_id")
+
+
 def conso_dept_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Department consumption lines delivered more than once, with their number of copies."""
     raw = read_declared(spark, root, "conso_dept", {"row_no": "bigint"})
