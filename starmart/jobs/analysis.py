@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
@@ -393,3 +393,64 @@ def redelivery_inflation(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+def region_energy_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each energy type in the consumption of each region and year, from the
+    department lines with re-delivered copies counted once.
+
+    Lines are reduced to one per line number on just the four columns needed, summed per
+    region, year and energy type (combined map-side), and divided by the region-year total,
+    a table of regions times years that is joined back after a size check. Lines without a
+    region or year are left out; a share is NULL where the region-year total is NULL or 0.
+    """
+    staged = _build(spark, root).conso_dept
+    lines = (
+        staged.where(F.col("code_region").isNotNull() & F.col("annee").isNotNull())
+        .groupBy("row_no", "code_region", "annee", "id_filiere")
+        .agg(F.max("consototale").alias("consototale"))
+    )
+    by_type = lines.groupBy("code_region", "annee", "id_filiere").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("consototale").alias("conso")
+    )
+    totals = by_type.groupBy("code_region", "annee").agg(F.sum("conso").alias("region_conso"))
+    out = lookup_join(by_type, totals, ["code_region", "annee"], ["region_conso"], null_safe=False)
+    share = F.when(F.col("region_conso") != 0, F.col("conso") / F.col("region_conso"))
+    return out.select("code_region", "annee", "id_filiere", "n_lines", "conso", "region_conso", share.alias("share"))
+
+
+BIOMETHANE_GROWTH: dict[str, str] = {
+    "row_no": "bigint",
+    "id_unique_projet": "bigint",
+    "annee": "int",
+    "quantite_annuelle_injectee_en_mwh": "double",
+}
+
+
+def biomethane_site_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly biomethane injected per site, with the site's previous reported year and the
+    change in injected MWh since then.
+
+    Re-delivered copies (equal ``row_no``) count once; other rows of the same site and year
+    are summed. The window runs over each site's yearly rows only, after they are aggregated
+    to one per year, so a site holds at most one row per year in its window however many
+    rows it has. Rows without a site or year are left out.
+    """
+    raw = read_declared(spark, root, "biomethane_sites", BIOMETHANE_GROWTH)
+    rows = (
+        raw.where(F.col("id_unique_projet").isNotNull() & F.col("annee").isNotNull())
+        .groupBy("row_no", "id_unique_projet", "annee")
+        .agg(F.max(nan_to_null("quantite_annuelle_injectee_en_mwh")).alias("mwh"))
+    )
+    yearly = rows.groupBy("id_unique_projet", "annee").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("mwh").alias("injected_mwh")
+    )
+    by_year = Window.partitionBy("id_unique_projet").orderBy("annee")
+    return yearly.select(
+        "id_unique_projet",
+        "annee",
+        "n_rows",
+        "injected_mwh",
+        F.lag("annee").over(by_year).alias("previous_annee"),
+        (F.col("injected_mwh") - F.lag("injected_mwh").over(by_year)).alias("change_mwh"),
+    )
