@@ -127,23 +127,29 @@ def group_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, root: str, table: str, start: int) -> DataFrame:
-    lines = read_declared(spark, root, table, {"row_no": "bigint"})
-    # Copies of a re-delivered line share a row_no; number them 0, 1, ... within it.
-    copy = F.row_number().over(Window.partitionBy("row_no").orderBy("row_no")) - 1
-    return serial_ids(lines.withColumn("__copy", copy), "row_no", "__copy", "id", start=start).drop("__copy")
+# Line numbers of the second source are shifted past every line number of the first, so
+# one numbering pass puts all regional lines before all department lines.
+SOURCE_SHIFT = 1 << 62
 
 
 def serial_id(spark: SparkSession, root: str) -> DataFrame:
     """A register of every delivered consumption line with a gap-free 1-based id: regional lines
     first in line order, then the department lines appended with ids continuing past the
-    register's largest id. Copies of a re-delivered line each get their own id."""
-    regional = _numbered_lines(spark, root, "conso_region", 1)
-    largest = regional.agg(F.max("id")).first()[0] or 0
-    department = _numbered_lines(spark, root, "conso_dept", largest + 1)
-    return regional.select(F.lit("region").alias("source"), "row_no", "id").unionByName(
-        department.select(F.lit("department").alias("source"), "row_no", "id")
+    register's largest id. Copies of a re-delivered line each get their own id.
+
+    Both sources are numbered in one pass with no driver round trip: the order key is the line
+    number, shifted for department lines, and copies of a line are numbered within it.
+    """
+    regional = read_declared(spark, root, "conso_region", {"row_no": "bigint"}).select(
+        F.lit("region").alias("source"), "row_no", F.col("row_no").alias("__order")
+    )
+    department = read_declared(spark, root, "conso_dept", {"row_no": "bigint"}).select(
+        F.lit("department").alias("source"), "row_no", (F.col("row_no") + F.lit(SOURCE_SHIFT)).alias("__order")
     )
+    lines = regional.unionByName(department)
+    copy = F.row_number().over(Window.partitionBy("__order").orderBy("__order")) - 1
+    numbered = serial_ids(lines.withColumn("__copy", copy), "__order", "__copy", "id", start=1)
+    return numbered.select("source", "row_no", "id")
 
 
 def add_unknown_member(spark: SparkSession, root: str) -> DataFrame:
