@@ -150,3 +150,21 @@ def test_numbering_without_broadcast(spark, monkeypatch):
     df = spark.createDataFrame(rows, "g bigint, p int")
     got = sorted((r.g, r.p, r.id) for r in serial_ids(df, "g", "p", "id", start=1, block_width=2).collect())
     assert got == [(g, p, i + 1) for i, (g, p) in enumerate(sorted(rows))]
+
+
+@pytest.mark.parametrize("block_width", [1, 3, 1000])
+def test_line_register_ids_continue_across_sources(spark, tmp_path, monkeypatch, block_width):
+    import starmart.jobs.steps as steps
+    import starmart.operators.keys as keys
+
+    monkeypatch.setattr(keys.serial_ids, "__kwdefaults__", {**keys.serial_ids.__kwdefaults__, "block_width": block_width})
+    # Line numbers with gaps, re-delivered copies and an unsorted file order.
+    regional = [7, 2, 2, 40, 3, 9, 9, 9]
+    department = [5, 1, 1, 60, 2]
+    root = tmp_path / "tables"
+    spark.createDataFrame([(r,) for r in regional], "row_no bigint").write.parquet(str(root / "conso_region.parquet"))
+    spark.createDataFrame([(r,) for r in department], "row_no bigint").write.parquet(str(root / "conso_dept.parquet"))
+    got = sorted((r.source, r.row_no, r.id) for r in steps.serial_id(spark, str(root)).collect())
+    expected = [("region", r, i + 1) for i, r in enumerate(sorted(regional))]
+    expected += [("department", r, len(regional) + i + 1) for i, r in enumerate(sorted(department))]
+    assert got == sorted(expected)

@@ -1,6 +1,6 @@
 """Plan checks: no Python UDFs, dimensions broadcast, column pruning at the scan."""
 
-from starmart.jobs import analysis, energy
+from starmart.jobs import analysis, energy, steps
 
 
 def plan_text(df):
@@ -27,3 +27,27 @@ def test_rollup_plans_have_no_python(spark, sf001):
     for job in (analysis.elec_production_by_region, analysis.conso_by_region_year, analysis.approx_conso_per_point_quantiles):
         text = plan_text(job(spark, sf001))
         assert "EvalPython" not in text
+
+
+def test_step_joins_broadcast_their_lookup_and_have_no_python(spark, sf001):
+    for job in (steps.lookup_join, steps.composite_join, steps.star_join):
+        df = job(spark, sf001)
+        df.collect()
+        text = plan_text(df)
+        assert "EvalPython" not in text
+        assert "BroadcastHashJoin" in text
+        assert "SortMergeJoin" not in text
+
+
+def test_report_plans_have_no_python(spark, sf001):
+    jobs = (
+        steps.serial_id,
+        analysis.late_gas_months,
+        analysis.redelivery_inflation,
+        analysis.operator_canonical_ids,
+        analysis.region_energy_mix,
+        analysis.biomethane_site_growth,
+    )
+    for job in jobs:
+        text = plan_text(job(spark, sf001))
+        assert "EvalPython" not in text
