@@ -14,11 +14,14 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import shorten_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 #: Children of a node of the segment tree; wide nodes keep the tree of a usual word to its root.
@@ -139,6 +142,7 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
 
     No special token is added or recognised. ``ranks_path`` is read once, by the driver.
     """
+    shorten_batches()
     with open(ranks_path, "rb") as file:
         ranks = file.read()
 
@@ -146,13 +150,14 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec_of(ranks, pattern)
         for batch in texts:
-            yield pd.Series([codec.encode(text or "") for text in batch], dtype="object")
+            yield pd.Series([np.array(codec.encode(text or ""), np.int32) for text in batch], dtype="object")
 
     return encoded(text)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes (binary) that ``ids`` stand for; NULL gives no bytes, an unknown id fails."""
+    shorten_batches()
     with open(ranks_path, "rb") as file:
         ranks = file.read()
 
@@ -173,6 +178,7 @@ def round_trip(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text
     other columns are not read, and an empty table gives an empty result. Ids and bytes stay in the
     Python worker, so a long text is never held as a wide row.
     """
+    shorten_batches()
     with open(ranks_path, "rb") as file:
         ranks = file.read()
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import shorten_batches
+
 PLACES = 1 << 14
 #: Bounds of what a model is fitted on: labelled texts of each language, about, and languages.
 FITTED_TEXTS = 600
@@ -99,6 +101,7 @@ def learn_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     Rows without a label are left out. Only n-gram counts, of bounded size, reach the driver.
     """
+    shorten_batches()
     known = labelled.where(F.col(f"`{lang_col}`").isNotNull())
     label, chance = F.col(f"`{lang_col}`").cast("string"), F.pmod(F.xxhash64(F.lit("language"), F.col(f"`{id_col}`")), F.lit(1_000_000))
     sizes = known.groupBy(label.alias("label")).count().orderBy(F.desc("count"), "label").limit(FITTED_LANGUAGES).collect()
@@ -123,6 +126,7 @@ def language_of(text: Column, model: Centroids, docs: DataFrame) -> Column:
     A text that is NULL or has no letter is ``und`` with score 0 and rejected. A rejected text still
     names the nearest language.
     """
+    shorten_batches()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, rejected boolean")

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import shorten_batches
 from starmart.session import fresh_dir
 
 WORDS = 5
@@ -40,6 +41,19 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def slices(texts: list[str], most: int = 1_000_000) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of at most ``most`` characters, or of one longer text."""
+    taken, length = [], 0
+    for text in texts:
+        if taken and length + len(text) > most:
+            yield taken
+            taken, length = [], 0
+        taken.append(text)
+        length += len(text)
+    if taken:
+        yield taken
+
+
 def runs_of_words(lines: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Line number and hash of every run of ``words`` words; a shorter line is one run."""
     data = np.frombuffer("\n".join(line.replace("\n", " ") for line in lines).encode("utf-8") + b"\n", np.uint8)
@@ -68,24 +82,26 @@ def runs_of_words(lines: list[str], words: int = WORDS) -> tuple[np.ndarray, np.
 def _signatures(counts: np.ndarray, words: int, similarity: float):
     """Per line: a digest of its runs, how many it has, and its rarest ones that must be matched."""
 
+    def one_slice(lines: list[str]) -> pd.DataFrame:
+        line, run = runs_of_words(lines, words)
+        order = np.lexsort((run, counts[run % np.uint64(COUNTERS)], line))
+        line, run = line[order], run[order]
+        new = np.concatenate([[True], (line[1:] != line[:-1]) | (run[1:] != run[:-1])])[: len(line)]
+        line, run = line[new], run[new]
+        ends = np.searchsorted(line, np.arange(len(lines) + 1))
+        sizes = np.diff(ends)
+        place = np.arange(len(line)) - ends[line]
+        digests = np.zeros((len(lines), 2), np.uint64)
+        for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)):
+            np.add.at(digests[:, half], line, _mixed(run * np.uint64(factor) + np.uint64(half)))
+        needed = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
+        rarest = np.split((run[place < needed[line]] & MATCHED).view(np.int64), np.cumsum(needed)[:-1])
+        return pd.DataFrame({"digest": [d.tobytes() for d in digests], "size": sizes.astype(np.int32), "rarest": rarest})
+
     @F.pandas_udf("digest binary, size int, rarest array<bigint>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for lines in batches:
-            line, run = runs_of_words(list(lines), words)
-            order = np.lexsort((run, counts[run % np.uint64(COUNTERS)], line))
-            line, run = line[order], run[order]
-            new = np.concatenate([[True], (line[1:] != line[:-1]) | (run[1:] != run[:-1])])[: len(line)]
-            line, run = line[new], run[new]
-            ends = np.searchsorted(line, np.arange(len(lines) + 1))
-            sizes = np.diff(ends)
-            place = np.arange(len(line)) - ends[line]
-            digests = np.zeros((len(lines), 2), np.uint64)
-            for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)):
-                np.add.at(digests[:, half], line, _mixed(run * np.uint64(factor) + np.uint64(half)))
-            needed = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
-            kept = place < needed[line]
-            rarest = np.split((run[kept] & MATCHED).view(np.int64), np.cumsum(np.where(sizes > 0, needed, 0))[:-1])
-            yield pd.DataFrame({"digest": [d.tobytes() for d in digests], "size": sizes.astype(np.int32), "rarest": rarest})
+        for batch in batches:
+            yield pd.concat([one_slice(lines) for lines in slices(list(batch))], ignore_index=True)
 
     return signed
 
@@ -109,14 +125,16 @@ def _verified(words: int, similarity: float):
 def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``(id, line)`` of every line that an earlier line matches.
 
-    Lines are what ``\\n`` parts, numbered from 0, and their order is that of id and number; NULL ids
-    come first. Lines without words match nothing. Rows with the same id share their decisions.
+    Lines are what ``\\n`` parts, numbered from 0, and their order is that of id and number; ids are
+    whole numbers, and a NULL id comes first. Lines without words match nothing. Rows with the same
+    id share their decisions.
     """
+    shorten_batches()
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     path = fresh_dir(spark, "line-dedup")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("content"))
-    lines = texts.select("id", F.posexplode(F.split("content", "\n")).alias("line", "content")).select(F.struct("id", "line").alias("at"), "content")
+    lines = texts.select("id", F.posexplode(F.split("content", "\n")).alias("line", "content"))
 
     def kept(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
@@ -125,8 +143,9 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            _, run = runs_of_words([line for text in batch["content"] for line in (text or "").split("\n")], words)
-            counts += np.bincount((run % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
+            for part in slices([text or "" for text in batch["content"]]):
+                _, run = runs_of_words([line for text in part for line in text.split("\n")], words)
+                counts += np.bincount((run % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
         seen = np.flatnonzero(counts)
         yield pd.DataFrame({"counter": seen, "runs": counts[seen]})
 
@@ -134,17 +153,22 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     counts = np.zeros(COUNTERS, np.int64)
     for row in counted.collect():
         counts[row.counter] = row.runs
+    signed = lines.select("id", "line", _signatures(counts, words, similarity)("content").alias("made")).select("id", "line", "made.*")
+    signed = kept(signed.where("size > 0"), "signed")
+
+    # One number gives a line's place in the order, and its id and number back; a NULL id counts as 0.
+    least, greatest, last = (x or 0 for x in signed.agg(F.min("id"), F.max("id"), F.max("line")).first())
+    whole = "bigint" if (greatest - least + 2) * (last + 1) < 1 << 63 else "decimal(38,0)"
+    span = F.lit(last + 1).cast(whole)
+    at = (F.coalesce(F.col("id").cast(whole) - F.lit(least - 1).cast(whole), F.lit(0).cast(whole)) * span + F.col("line")).cast(whole).alias("at")
 
-    signed = lines.select("at", _signatures(counts, words, similarity)("content").alias("made")).select("at", "made.*").where("size > 0")
-    signed = kept(signed, "signed")
-    distinct = kept(signed.groupBy("digest").agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("rarest").alias("rarest")), "distinct")
-    repeated = signed.select("at", "digest").join(distinct.select("digest", F.col("at").alias("first")), "digest").where(~F.col("at").eqNullSafe(F.col("first")))
+    distinct = kept(signed.groupBy("digest").agg(F.min(at).alias("at"), F.first("size").alias("size"), F.first("rarest").alias("rarest")), "distinct")
+    repeated = signed.select(at, "digest").join(distinct.select("digest", F.col("at").alias("first")), "digest").where("at != first")
 
     entries = distinct.select("at", "size", F.posexplode("rarest").alias("place", "run"))
-    shared = entries.groupBy("run").agg(F.min("at").alias("earliest"), F.count("*").alias("lines")).where("lines > 1")
+    shared = entries.groupBy("run").agg(F.min("at").alias("earliest"), F.max("at").alias("latest")).where("earliest != latest")
     matched = kept(entries.join(shared.select("run", "earliest"), "run"), "matched")
-    needed = matched.select("at").distinct()
-    content = kept(lines.join(needed, "at").groupBy("at").agg(F.first("content").alias("content")), "content")
+    content = kept(lines.select(at, "content").join(matched.select("at").distinct(), "at").dropDuplicates(["at"]), "content")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later line of every pair that the words confirm."""
@@ -156,14 +180,16 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     open_lines = matched.where("at != earliest").join(settled, "at", "left_anti")
     others = matched.select("run", F.col("at").alias("earlier"), F.col("size").alias("other_size"), F.col("place").alias("other_place"))
     size, other = F.col("size"), F.col("other_size")
-    least = F.lit(similarity / (1 + similarity)) * (size + other) - 1e-9  # runs that the two must share
-    in_reach = F.least(size - F.col("place"), other - F.col("other_place")) >= least
+    common = F.lit(similarity / (1 + similarity)) * (size + other) - 1e-9  # runs that the two must share
+    in_reach = F.least(size - F.col("place"), other - F.col("other_place")) >= common
     alike = (F.least(size, other) >= similarity * F.greatest(size, other) - 1e-9) & in_reach
     candidates = open_lines.join(others, "run").where((F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("earliest")) & alike)
-    found = repeated.select("at").unionAll(settled)
-    near = kept(found.unionAll(similar(candidates.select("at", "earlier"))), "found")
     # A line that repeats a removed one exactly is among the repeated lines already.
-    return near.select("at.id", "at.line").distinct()
+    gone = kept(repeated.select("at").unionAll(settled).unionAll(similar(candidates.select("at", "earlier"))), "gone")
+    line = F.col("at") % span
+    place = F.expr(f"at div cast({last + 1} as {whole})")
+    identity = F.when(place > 0, place.cast(whole) + F.lit(least - 1).cast(whole)).cast(kind)
+    return gone.distinct().select(identity.alias("id"), line.cast("int").alias("line"))
 
 
 def deduplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:

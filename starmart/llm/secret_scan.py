@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import shorten_batches
+
 LEDGER_SCHEMA = "blob_id string, rules array<string>, spans array<struct<rule: string, start: bigint, end: bigint>>"
 
 
@@ -90,6 +92,7 @@ def scan_unseen(versions: DataFrame, ledger_path: str, *, text_col: str = "text"
     that a third of all rows share costs no more than any other. A run that stops half-way leaves
     the ledger as it was.
     """
+    shorten_batches()
     spark = versions.sparkSession
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     blobs = versions.select(blob_address(text).alias("blob_id"), text.alias("content")).groupBy("blob_id").agg(F.first("content").alias("content"))

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import shorten_batches
 from starmart.llm.components import component_ids, roots_of
 from starmart.session import fresh_dir
 
@@ -144,6 +145,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     component unless it has no other. Repeated rows share their component, other columns are not
     read, and an empty table gives an empty result. No near pair is missed.
     """
+    shorten_batches()
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     path = fresh_dir(spark, "simhash")

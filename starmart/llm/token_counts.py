@@ -17,11 +17,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import shorten_batches
+
 SPACE = "▁"
 #: Words after one space, or after several.
 SPACED_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Bounds of what one Python worker remembers: number of words, and characters of one word.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 
 
@@ -78,6 +80,7 @@ def token_count(text: Column, model_path: str) -> Column:
     No begin, end or other special token is added, and their strings in a text are ordinary text.
     NULL and empty texts have 0 tokens. ``model_path`` is read once, by the driver.
     """
+    shorten_batches()
     with open(model_path, "rb") as file:
         model = file.read()
 
