@@ -17,11 +17,8 @@ def parse_date(col: Column | str) -> Column:
     NULL gives NULL. Any other text fails the job rather than guessing a date.
     """
     c = as_column(col)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(c.rlike(DATE_TEXT), c.cast("date"))
-        .otherwise(F.raise_error(F.concat(F.lit("unrecognised date text: "), c)).cast("date"))
-    )
+    unknown = F.raise_error(F.concat(F.lit("unrecognised date text: "), c)).cast("date")
+    return F.when(c.isNotNull(), F.coalesce(F.when(c.rlike(DATE_TEXT), c.try_cast("date")), unknown))
 
 
 def year_of(col: Column | str) -> Column:

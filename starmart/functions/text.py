@@ -43,6 +43,8 @@ _WS = r"(?U)\s*"
 # A plain decimal number: optional sign, digits, optional fraction.
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 PLAIN_DECIMAL = rf"^{_WS}{_DECIMAL}{_WS}$"
+# A plain decimal; group 1 is the sign and the digits before the decimal mark, of which there may be none.
+INTEGER_PART = rf"^{_WS}([+-]?\d*)(?:\.\d*)?{_WS}$"
 # A plain decimal whose fraction is absent or all zeros; group 1 is the signed integer part.
 WHOLE_DECIMAL = rf"^{_WS}([+-]?\d+)(?:\.0*)?{_WS}$"
 # A plain decimal with an optional exponent and '.' as the decimal mark.
@@ -73,7 +75,8 @@ def coerce_int_lenient(col: Column | str, default: int | None = 0) -> Column:
     ``'2D'`` or ``'2F'`` (which a double cast would accept) falls back to the default.
     """
     c = null_if_missing(col)
-    number = F.when(c.rlike(PLAIN_DECIMAL), trim_space(c).try_cast("decimal(38,10)").try_cast("bigint"))
+    digits = F.regexp_extract(c, INTEGER_PART, 1)
+    number = F.when(c.rlike(PLAIN_DECIMAL), F.when(digits.isin("", "+", "-"), 0).otherwise(digits.try_cast("bigint")))
     if default is None:
         return number
     return F.coalesce(number, F.lit(default).cast("bigint"))

@@ -3,8 +3,7 @@
 Quality checks find what makes fact rows wrong without failing the build: keys with no
 dimension member (orphans), keys held by several members (which multiply fact rows),
 re-delivered lines and revised monthly figures. Roll-ups aggregate staged rows or facts to the
-grain analysts ask for. Every aggregation is pre-combined map-side before its shuffle, and
-dimension-sized tables are the only ones broadcast.
+grain analysts ask for. Every aggregation is pre-combined map-side before its shuffle.
 """
 
 from __future__ import annotations
@@ -247,12 +246,10 @@ def operator_canonical_ids(spark: SparkSession, root: str) -> DataFrame:
     spaces) mapped to one canonical member: the variant seen first, and its id.
 
     Facts keep their first-seen operator ids; this table lets a reader fold the variants of
-    one operator together. It is dimension-sized, and both joins back are broadcast only after
-    the dimension's size is checked.
+    one operator together. It is as large as the dimension.
     """
     b = _build(spark, root)
     operators = b.dim_operateur
-    small = b.small(operators)
     named = operators.withColumn("normalized_name", F.lower(trim_space("operateur")))
     canonical = named.groupBy("normalized_name").agg(F.min("operateur_id").alias("canonical_id"))
     canonical = lookup_join(
@@ -261,9 +258,8 @@ def operator_canonical_ids(spark: SparkSession, root: str) -> DataFrame:
         {"canonical_id": "operateur_id"},
         {"operateur": "canonical_operateur"},
         null_safe=False,
-        broadcast=small,
     )
-    out = lookup_join(named, canonical, ["normalized_name"], ["canonical_operateur", "canonical_id"], broadcast=small)
+    out = lookup_join(named, canonical, ["normalized_name"], ["canonical_operateur", "canonical_id"])
     return out.select("operateur", "operateur_id", "normalized_name", "canonical_operateur", "canonical_id")
 
 

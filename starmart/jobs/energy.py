@@ -30,8 +30,8 @@ from starmart.sources.publish import table_audit as audit
 from starmart.sources.tables import read_declared, read_table
 
 
-def _build(spark: SparkSession, root: str, profile: str = "full") -> E.EnergyStar:
-    return E.EnergyStar(spark, root, profile)
+def _build(spark: SparkSession, root: str, profile: str = "full", *, store: bool = True) -> E.EnergyStar:
+    return E.EnergyStar(spark, root, profile, store=store)
 
 
 # -- column functions over raw source columns ---------------------------------------------
@@ -168,51 +168,51 @@ def stg_biomethane(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_annee(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).dim_annee
+    return _build(spark, root, store=False).dim_annee
 
 
 def dim_operateur(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).dim_operateur
+    return _build(spark, root, store=False).dim_operateur
 
 
 def dim_domaine_tension_full(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "full").dim_domaine_tension
+    return _build(spark, root, "full", store=False).dim_domaine_tension
 
 
 def dim_domaine_tension_compact(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "compact").dim_domaine_tension
+    return _build(spark, root, "compact", store=False).dim_domaine_tension
 
 
 def dim_category_consommation(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).dim_category_consommation
+    return _build(spark, root, store=False).dim_category_consommation
 
 
 def dim_secteur_naf_full(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "full").dim_secteur_naf
+    return _build(spark, root, "full", store=False).dim_secteur_naf
 
 
 def dim_secteur_naf_compact(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "compact").dim_secteur_naf
+    return _build(spark, root, "compact", store=False).dim_secteur_naf
 
 
 def dim_grand_secteur(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).dim_grand_secteur
+    return _build(spark, root, store=False).dim_grand_secteur
 
 
 def dim_filiere_full(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "full").dim_filiere
+    return _build(spark, root, "full", store=False).dim_filiere
 
 
 def dim_filiere_compact(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "compact").dim_filiere
+    return _build(spark, root, "compact", store=False).dim_filiere
 
 
 def dim_departement(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).dim_departement
+    return _build(spark, root, store=False).dim_departement
 
 
 def dim_region(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).dim_region
+    return _build(spark, root, store=False).dim_region
 
 
 # -- facts ---------------------------------------------------------------------------------
@@ -243,7 +243,7 @@ def fact_conso_region_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gas_yearly(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, "compact").gas_yearly
+    return _build(spark, root, "compact", store=False).gas_yearly
 
 
 def fact_prod_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -262,22 +262,16 @@ def build_and_publish(
     """Build every table of ``profile`` from the sources under ``root`` and publish them under
     ``out_root``; returns the manifest and each table's schema.
 
-    Every source of the profile is read by its declared columns and staged. Over columnar
-    sources staging stays a view: each dimension and fact scans only the columns it needs,
-    which reads less than writing and re-reading a full staged copy. Delimited sources are
-    parsed once into staged Parquet tables, from which everything else is built.
+    Every source of the profile is read by its declared columns and written as a staged table first,
+    so an unreadable row in any of them fails the job; all else is built from the staged tables.
     """
-    build = E.EnergyStar(spark, root, profile, persist=True, source_format=source_format)
+    build = E.EnergyStar(spark, root, profile, source_format=source_format)
     build.check_sources()
-    try:
-        if build.source_format != "parquet":
-            build.stage_all(f"{out_root.rstrip('/')}/{profile}/_staged/run={run_id()}")
-        tables = build.tables()
-        schemas = {name: df.schema for name, df in tables.items()}
-        manifest = publish(spark, tables, out_root, profile)
-        manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
-    finally:
-        build.release()
+    build.stage_all(f"{out_root.rstrip('/')}/{profile}/_staged/run={run_id()}")
+    tables = build.tables()
+    schemas = {name: df.schema for name, df in tables.items()}
+    manifest = publish(spark, tables, out_root, profile)
+    manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
     return manifest, schemas
 
 

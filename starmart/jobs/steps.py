@@ -54,7 +54,7 @@ def lookup_join(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
     operators = b.dim_operateur
     lines = b.conso_dept.select("row_no", "annee", "operateur")
-    return lookup(lines, operators, ["operateur"], ["operateur_id"], broadcast=b.small(operators))
+    return lookup(lines, operators, ["operateur"], ["operateur_id"])
 
 
 def composite_join(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,6 @@ def composite_join(spark: SparkSession, root: str) -> DataFrame:
         ["annee", "code_departement"],
         ["min_igrm", "avg_igrm", "max_igrm"],
         null_safe=False,
-        broadcast=b.small(stats),
     )
 
 
@@ -84,11 +83,11 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
     lines = b.conso_dept.select("row_no", "annee", "operateur", "code_departement", "id_filiere", "consototale")
     operators, departments, energy_types = b.dim_operateur, b.dim_departement, b.dim_filiere
-    f = lookup(lines, operators, ["operateur"], ["operateur_id"], broadcast=b.small(operators))
+    f = lookup(lines, operators, ["operateur"], ["operateur_id"])
     f = lookup(
-        f, departments, ["code_departement"], ["libelle_departement", "code_region"], broadcast=b.small(departments)
+        f, departments, ["code_departement"], ["libelle_departement", "code_region"]
     )
-    f = lookup(f, energy_types, ["id_filiere"], ["filiere"], broadcast=b.small(energy_types))
+    f = lookup(f, energy_types, ["id_filiere"], ["filiere"])
     return f.select(
         "row_no",
         "annee",

@@ -1,8 +1,7 @@
 """Join operators for star schemas: null-safe lookups and dimension fan-out.
 
-A lookup table is broadcast only after its row count is checked against a bound. Beyond the
-bound the join shuffles on the key plus a salt, so that a hot key (one operator can carry a
-tenth of all fact rows) is spread over several tasks instead of landing in one.
+Spark picks the join from the lookup's size in bytes: a small one is broadcast, a larger one is
+shuffled, and adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -10,13 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import DEFAULT_BROADCAST_ROWS, fits
-
-DEFAULT_SALT_BUCKETS = 32
-
 
 def _pairs(on: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
     if isinstance(on, Mapping):
@@ -24,6 +19,15 @@ def _pairs(on: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
     return [(k, k) for k in on]
 
 
+def _unique(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` as it is, unless two rows share a key: then the job fails, naming the key."""
+    rest = [c for c in lookup.columns if c not in keys]
+    grouped = lookup.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"), *[F.first(c).alias(c) for c in rest])
+    message = F.concat(F.lit("several lookup rows have the key "), F.to_json(F.struct(*keys)))
+    single = F.when(F.col("__rows") == 1, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return grouped.where(single).drop("__rows")
+
+
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,
@@ -32,48 +36,31 @@ def lookup_join(
     *,
     null_safe: bool = True,
     how: str = "left",
-    broadcast: bool | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    on_duplicate: str = "copy",
 ) -> DataFrame:
     """Add ``take`` columns of ``lookup`` to every ``fact`` row whose key matches.
 
     ``on`` maps fact key columns to lookup key columns (or lists shared names); ``take`` lists
     lookup columns to add, or maps them to new names. NULL keys match each other when
     ``null_safe``. A key held by several lookup rows multiplies the fact row, as a relational
-    join does; an unmatched row keeps NULLs under ``how='left'``.
-
-    ``broadcast`` states whether the lookup is known to fit in every task (e.g. a dimension
-    whose row count was taken when it was built); left as None, its rows are counted up to
-    ``max_broadcast_rows`` first.
+    join does, or fails the job with ``on_duplicate='error'``; an unmatched row keeps NULLs under
+    ``how='left'``.
     """
     pairs = _pairs(on)
-    takes = _pairs(take)
     keys = [f"__lk{i}" for i in range(len(pairs))]
     right = lookup.select(
         *[F.col(f"`{dk}`").alias(k) for (_, dk), k in zip(pairs, keys)],
-        *[F.col(f"`{src}`").alias(dst) for src, dst in takes],
+        *[F.col(f"`{src}`").alias(dst) for src, dst in _pairs(take)],
     )
-
-    def condition(extra: Column | None = None) -> Column:
-        conds = [
-            (F.col(f"`{fk}`").eqNullSafe(F.col(k)) if null_safe else F.col(f"`{fk}`") == F.col(k))
-            for (fk, _), k in zip(pairs, keys)
-        ]
-        if extra is not None:
-            conds.append(extra)
-        return reduce(lambda a, b: a & b, conds)
-
-    if broadcast is None:
-        broadcast = fits(right, max_broadcast_rows)
-    if broadcast:
-        joined = fact.join(F.broadcast(right), condition(), how)
-        return joined.drop(*keys)
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(salt_buckets))
-    salted_fact = fact.withColumn("__salt", salt)
-    salted_right = right.withColumn("__rsalt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
-    joined = salted_fact.join(salted_right, condition(F.col("__salt") == F.col("__rsalt")), how)
-    return joined.drop(*keys, "__salt", "__rsalt")
+    if on_duplicate == "error":
+        right = _unique(right, keys)
+    elif on_duplicate != "copy":
+        raise ValueError(f"on_duplicate is 'copy' or 'error', not {on_duplicate!r}")
+    conditions = [
+        (F.col(f"`{fk}`").eqNullSafe(F.col(k)) if null_safe else F.col(f"`{fk}`") == F.col(k))
+        for (fk, _), k in zip(pairs, keys)
+    ]
+    return fact.join(right, reduce(lambda a, b: a & b, conditions), how).drop(*keys)
 
 
 def member_counts(dim: DataFrame, key: str) -> DataFrame:
@@ -85,8 +72,7 @@ def fan_out(
     fact: DataFrame,
     dims: Sequence[tuple[DataFrame, str, str]],
     *,
-    broadcast: bool | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    on_duplicate: str = "copy",
 ) -> DataFrame:
     """Copy each fact row once per combination of matching members of each dimension.
 
@@ -94,16 +80,16 @@ def fan_out(
     of null-safe left joins that add no column, computed from per-key member counts: each count
     table is one row per key, so the joins never multiply rows themselves, and a single
     ``explode`` produces the copies. A dimension with no matching member counts once.
-    ``broadcast`` is passed on to :func:`lookup_join` for every count table.
+    With ``on_duplicate='error'`` a key with several members fails the job instead.
     """
     out = fact
     count_cols = []
     for i, (dim, fact_key, dim_key) in enumerate(dims):
         name = f"__n{i}"
         counts = member_counts(dim, dim_key).withColumnRenamed("__members", name)
-        out = lookup_join(
-            out, counts, {fact_key: dim_key}, [name], broadcast=broadcast, max_broadcast_rows=max_broadcast_rows
-        )
+        if on_duplicate == "error":
+            counts = _unique(dim.select(dim_key), [dim_key]).withColumn(name, F.lit(1))
+        out = lookup_join(out, counts, {fact_key: dim_key}, [name])
         count_cols.append(F.coalesce(F.col(name), F.lit(1)))
     if not count_cols:
         return fact

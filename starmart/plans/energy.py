@@ -16,8 +16,8 @@ differences are data in :class:`Profile`, not separate code paths:
 Facts are left joins of staged rows to dimensions, null-safe and case-sensitive. A dimension
 is distinct on code and label but joined on the code alone, so a code with two labels copies
 its fact rows; that multiplication is kept on purpose, because it is what the published
-tables have always contained. Dimensions are small and broadcast after a size check; fact rows
-are never shuffled for a dimension lookup while it fits.
+tables have always contained. Spark broadcasts a dimension by its size in bytes; fact rows are
+never shuffled for a dimension lookup while it is small.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ from starmart.operators.aggregates import group_stats
 from starmart.operators.columns import clean_cells, drop_columns, fill_nulls, rename_columns, replace_values
 from starmart.operators.joins import fan_out, lookup_join
 from starmart.operators.keys import add_unknown_member, conform_keys, distinct_rows, first_seen_members
-from starmart.session import DEFAULT_BROADCAST_ROWS
+from starmart.session import fresh_dir
 from starmart.sources.delimited import read_delimited_table
 from starmart.sources.tables import read_declared
 
@@ -416,14 +415,12 @@ def fact_conso_dept(
     departements: DataFrame,
     filieres: DataFrame,
     profile: Profile,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Department consumption at source grain with operator ids; quality indexes per profile."""
-    f = lookup_join(conso_dept, operateurs, ["operateur"], ["operateur_id"], broadcast=broadcast)
+    f = lookup_join(conso_dept, operateurs, ["operateur"], ["operateur_id"])
     f = fan_out(
         f,
         [(departements, "code_departement", "code_departement"), (filieres, "id_filiere", "id_filiere")],
-        broadcast=broadcast,
     )
     per_sector = []
     for s in SECTORS:
@@ -450,12 +447,11 @@ def fact_conso_region(
     regions: DataFrame,
     categories: DataFrame,
     secteurs_naf: DataFrame,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Full regional fact: fills, operator id, energy-type id looked up by name, dimension fan-out."""
     f = regional_fills(conso_region, FULL)
-    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"], broadcast=broadcast)
-    f = lookup_join(f, filieres, ["filiere"], ["id_filiere"], broadcast=broadcast)
+    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"])
+    f = lookup_join(f, filieres, ["filiere"], ["id_filiere"])
     f = fan_out(
         f,
         [
@@ -464,7 +460,6 @@ def fact_conso_region(
             (categories, "code_categorie_consommation", "code_categorie_consommation"),
             (secteurs_naf, "code_naf", "code_naf"),
         ],
-        broadcast=broadcast,
     )
     return f.select(
         "annee",
@@ -488,12 +483,11 @@ def fact_conso_region_keys(
     regions: DataFrame,
     categories: DataFrame,
     secteurs_naf: DataFrame,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Compact regional fact: coded energy type, -1 fills, seven keys, no measures, fan-out kept."""
     f = conso_region.withColumn("id_filiere", map_codes("filiere", ENERGY_TYPE_CODES, -1))
     f = regional_fills(f, COMPACT)
-    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"], broadcast=broadcast)
+    f = lookup_join(f, operateurs, ["operateur"], ["operateur_id"])
     f = fan_out(
         f,
         [
@@ -503,7 +497,6 @@ def fact_conso_region_keys(
             (categories, "code_categorie_consommation", "code_categorie_consommation"),
             (secteurs_naf, "code_naf", "code_naf"),
         ],
-        broadcast=broadcast,
     )
     return f.select(
         "annee", "operateur_id", "id_filiere", "code_region", "code_grand_secteur", "code_categorie_consommation", "code_naf"
@@ -516,14 +509,14 @@ PRODUCTION_MEASURES = [
 
 
 def fact_prod_elec(
-    prod_elec_dept: DataFrame, tensions: DataFrame, profile: Profile, broadcast: bool | None = None
+    prod_elec_dept: DataFrame, tensions: DataFrame, profile: Profile
 ) -> DataFrame:
-    f = lookup_join(prod_elec_dept, tensions, ["domaine_de_tension"], [profile.voltage_id], broadcast=broadcast)
+    f = lookup_join(prod_elec_dept, tensions, ["domaine_de_tension"], [profile.voltage_id])
     return f.select("annee", "code_departement", profile.voltage_id, *PRODUCTION_MEASURES)
 
 
 def fact_prod_energy(
-    prod_elec_dept: DataFrame, gas_stats: DataFrame, tensions: DataFrame, broadcast: bool | None = None
+    prod_elec_dept: DataFrame, gas_stats: DataFrame, tensions: DataFrame
 ) -> DataFrame:
     """Compact production fact: the year's department gas statistics beside each voltage class."""
     f = lookup_join(
@@ -532,9 +525,8 @@ def fact_prod_energy(
         ["annee", "code_departement"],
         ["min_igrm", "avg_igrm", "max_igrm"],
         null_safe=False,
-        broadcast=broadcast,
     )
-    f = lookup_join(f, tensions, ["domaine_de_tension"], [COMPACT.voltage_id], broadcast=broadcast)
+    f = lookup_join(f, tensions, ["domaine_de_tension"], [COMPACT.voltage_id])
     return f.select("annee", "code_departement", COMPACT.voltage_id, *PRODUCTION_MEASURES, "min_igrm", "avg_igrm", "max_igrm")
 
 
@@ -552,12 +544,9 @@ class EnergyStar:
     Sources are Parquet tables by default, or the delimited extracts themselves with
     ``source_format='csv'`` (header matched by name, long lines skipped, cells typed).
 
-    Dimensions (and the yearly gas table) are persisted for the life of the build, since each is
-    written, sized and joined; building one runs a single count, which both fills the cache and
-    decides whether lookups into it are broadcast. :meth:`release` frees them. With ``persist``
-    off nothing is cached and every lookup checks its own size. Staged sources are never cached:
-    every consumer needs only a few of their columns, and a re-scan of a columnar source reads
-    just those.
+    Dimensions (and the yearly gas table) are used several times, so each is written once to a
+    folder of this build alone and read back; nothing is cached in the session, and the next build
+    sees whatever has arrived since. With ``store`` off they stay lazy, for a build that returns one.
     """
 
     def __init__(
@@ -566,17 +555,15 @@ class EnergyStar:
         root: str,
         profile: Profile | str = FULL,
         *,
-        persist: bool = True,
+        store: bool = True,
         source_format: str = "parquet",
     ):
         self.spark = spark
         self.root = root
         self.source_format = source_format
         self.profile = PROFILES[profile] if isinstance(profile, str) else profile
-        self.persist = persist
-        self.max_broadcast_rows = DEFAULT_BROADCAST_ROWS
-        self._persisted: list[DataFrame] = []
-        self._sizes: dict[int, int] = {}
+        self.store = store
+        self._folder = fresh_dir(spark, "dimensions") if store else None
 
     # -- sources -------------------------------------------------------------------------
     def raw(self, name: str, strip_names: bool = False) -> DataFrame:
@@ -652,65 +639,57 @@ class EnergyStar:
         return locations
 
     # -- dimensions ----------------------------------------------------------------------
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once in this build's own folder and read back, or as it is without ``store``."""
+        if not self.store:
             return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        self._sizes[id(df)] = df.count()
-        return df
-
-    def small(self, *tables: DataFrame) -> bool | None:
-        """Whether all ``tables`` (kept by this build) may be broadcast; None when a size is unknown."""
-        sizes = [self._sizes.get(id(t)) for t in tables]
-        if any(n is None for n in sizes):
-            return None
-        return max(sizes) <= self.max_broadcast_rows
+        df.write.parquet(f"{self._folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
 
     @cached_property
     def dim_annee(self) -> DataFrame:
-        return self._keep(dim_annee(self.conso_region, self.conso_dept, self.prod_elec_dept))
+        return self._keep(dim_annee(self.conso_region, self.conso_dept, self.prod_elec_dept), "dim_annee")
 
     @cached_property
     def dim_operateur(self) -> DataFrame:
-        return self._keep(dim_operateur(self.conso_region, self.conso_dept))
+        return self._keep(dim_operateur(self.conso_region, self.conso_dept), "dim_operateur")
 
     @cached_property
     def dim_domaine_tension(self) -> DataFrame:
-        return self._keep(dim_domaine_tension(self.prod_elec_region, self.profile))
+        return self._keep(dim_domaine_tension(self.prod_elec_region, self.profile), "dim_domaine_tension")
 
     @cached_property
     def dim_category_consommation(self) -> DataFrame:
-        return self._keep(dim_category_consommation(self.conso_region))
+        return self._keep(dim_category_consommation(self.conso_region), "dim_category_consommation")
 
     @cached_property
     def dim_secteur_naf(self) -> DataFrame:
-        return self._keep(dim_secteur_naf(self.conso_region))
+        return self._keep(dim_secteur_naf(self.conso_region), "dim_secteur_naf")
 
     @cached_property
     def dim_grand_secteur(self) -> DataFrame:
-        return self._keep(dim_grand_secteur(self.conso_region))
+        return self._keep(dim_grand_secteur(self.conso_region), "dim_grand_secteur")
 
     @cached_property
     def dim_filiere(self) -> DataFrame:
-        return self._keep(dim_filiere(self.conso_dept, self.profile))
+        return self._keep(dim_filiere(self.conso_dept, self.profile), "dim_filiere")
 
     @cached_property
     def dim_departement(self) -> DataFrame:
-        return self._keep(dim_departement(self.conso_dept))
+        return self._keep(dim_departement(self.conso_dept), "dim_departement")
 
     @cached_property
     def dim_region(self) -> DataFrame:
-        return self._keep(dim_region(self.conso_dept))
+        return self._keep(dim_region(self.conso_dept), "dim_region")
 
     @cached_property
     def gas_yearly(self) -> DataFrame:
-        return self._keep(gas_yearly(self.gas_month_dept))
+        return self._keep(gas_yearly(self.gas_month_dept), "gas_yearly")
 
     # -- facts ---------------------------------------------------------------------------
     def fact_conso_dept(self) -> DataFrame:
         dims = (self.dim_operateur, self.dim_departement, self.dim_filiere)
-        return fact_conso_dept(self.conso_dept, *dims, self.profile, broadcast=self.small(*dims))
+        return fact_conso_dept(self.conso_dept, *dims, self.profile)
 
     def fact_conso_region(self) -> DataFrame:
         build = fact_conso_region if self.profile.name == "full" else fact_conso_region_keys
@@ -722,15 +701,15 @@ class EnergyStar:
             self.dim_category_consommation,
             self.dim_secteur_naf,
         )
-        return build(self.conso_region, *dims, broadcast=self.small(*dims))
+        return build(self.conso_region, *dims)
 
     def fact_prod_elec(self) -> DataFrame:
         tensions = self.dim_domaine_tension
-        return fact_prod_elec(self.prod_elec_dept, tensions, self.profile, broadcast=self.small(tensions))
+        return fact_prod_elec(self.prod_elec_dept, tensions, self.profile)
 
     def fact_prod_energy(self) -> DataFrame:
         gas, tensions = self.gas_yearly, self.dim_domaine_tension
-        return fact_prod_energy(self.prod_elec_dept, gas, tensions, broadcast=self.small(gas, tensions))
+        return fact_prod_energy(self.prod_elec_dept, gas, tensions)
 
     def fact_prod_gaz(self) -> DataFrame:
         return fact_prod_gaz(self.biomethane)
@@ -745,7 +724,7 @@ class EnergyStar:
 
     def tables(self) -> dict[str, DataFrame]:
         """Published name -> table, dimensions first."""
-        if self.persist:
+        if self.store:
             self.prepare()
         out = {name: getattr(self, name) for name in DIMENSION_NAMES}
         if self.profile.name == "full":
@@ -762,8 +741,3 @@ class EnergyStar:
                 fact_table_prod_energy=self.fact_prod_energy(),
             )
         return out
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()

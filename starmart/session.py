@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size checks before broadcasting."""
+"""Session-level helpers: the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Largest number of rows a lookup table may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,7 +37,3 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{run_id()}"
 
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops reading once the bound is passed."""
-    return df.limit(max_rows + 1).count() <= max_rows

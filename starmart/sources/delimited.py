@@ -32,7 +32,7 @@ def split_fields(line: Column | str, sep: str = ";") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(_field_pattern(sep)), 1)
 
 
-_QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def unquote(field: Column) -> Column:
@@ -174,10 +174,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__row_off"),
         F.coalesce(F.sum("__n").over(in_file), F.lit(0)).alias("__line_off"),
     )
-    # One key per file block: bounded, never hot, so no salting past the broadcast bound.
-    numbered = lookup_join(
-        raw, blocks, ["file_name", "__blk"], ["__first", "__row_off", "__line_off"], null_safe=False, salt_buckets=1
-    )
+    numbered = lookup_join(raw, blocks, ["file_name", "__blk"], ["__first", "__row_off", "__line_off"], null_safe=False)
     within = F.col("__pos") - F.col("__first")
     return numbered.select(
         "file_name",

@@ -34,12 +34,16 @@ def stream_table(
     *,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the files of table ``name`` that land under ``root`` (``<name>*.parquet``)."""
+    """Stream table ``name`` under ``root``: the files that land in its folder, or its single file."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in columns.items())
-    reader = spark.readStream.schema(ddl).option("pathGlobFilter", f"{name}*.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(ddl)
+    if not folder:  # Spark streams folders only
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, name) if folder else root)
 
 
 def read_declared(

@@ -43,12 +43,23 @@ def test_lookup_join_null_safe_and_fan_out(spark):
     assert [(r.k, r.id) for r in got] == [("A", 0), ("B", None), (None, 1)]
 
 
-def test_lookup_join_salted_path_matches_broadcast(spark):
+def test_lookup_join_gives_the_same_rows_whether_broadcast_or_shuffled(spark):
     fact = spark.range(200).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
     dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    small = lookup_join(fact, dim, ["k"], ["w"])
-    salted = lookup_join(fact, dim, ["k"], ["w"], max_broadcast_rows=1, salt_buckets=4)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, salted.collect()))
+    small = lookup_join(fact, dim.hint("broadcast"), ["k"], ["w"])
+    large = lookup_join(fact, dim.hint("merge"), ["k"], ["w"])
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+
+
+def test_repeated_lookup_keys_copy_rows_or_fail(spark):
+    fact = spark.createDataFrame([("A",), ("B",)], "k string")
+    dim = spark.createDataFrame([("A", 0), ("A", 1), ("B", 2)], "k string, id bigint")
+    assert lookup_join(fact, dim, ["k"], ["id"]).count() == 3
+    with pytest.raises(Exception, match='several lookup rows have the key .*"A"'):
+        lookup_join(fact, dim, ["k"], ["id"], on_duplicate="error").collect()
+    assert fan_out(fact, [(dim, "k", "k")]).count() == 3
+    with pytest.raises(Exception, match="several lookup rows"):
+        fan_out(fact, [(dim, "k", "k")], on_duplicate="error").collect()
 
 
 def test_fan_out_multiplies_by_member_counts(spark):
@@ -141,11 +152,7 @@ def test_latest_before_is_a_prefix_maximum(spark, block_width):
     assert got == expected
 
 
-def test_numbering_without_broadcast(spark, monkeypatch):
-    import starmart.operators.joins as joins
-
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins.lookup_join, "__kwdefaults__", {**joins.lookup_join.__kwdefaults__, "max_broadcast_rows": 0})
+def test_serial_ids_follow_group_and_position(spark):
     rows = [(g, p) for g in (3, 1, 7) for p in range(g)]
     df = spark.createDataFrame(rows, "g bigint, p int")
     got = sorted((r.g, r.p, r.id) for r in serial_ids(df, "g", "p", "id", start=1, block_width=2).collect())

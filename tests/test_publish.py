@@ -39,7 +39,6 @@ def test_publish_twice_same_manifest_and_stale_tables_dropped(spark, sf001, tmp_
     assert audit["dim_annee"] == (True, tables["dim_annee"].count())
     assert current_manifest(spark, root, "full").count() == 12
     assert current_manifest(spark, root, "compact").count() == 0
-    build.release()
 
 
 def test_profile_jobs_audit_matches_queries(spark, sf001):

@@ -25,7 +25,7 @@ def split_into_files(source, table, folder, chunks, order):
 
 
 def run_landed(spark, incoming, out, checkpoint):
-    lines = stream_table(spark, str(incoming), "landed_lines", LINE_COLUMNS, max_files_per_trigger=1)
+    lines = stream_table(spark, str(incoming.parent), "landed_lines", LINE_COLUMNS, max_files_per_trigger=1)
     landed_stream.start_landed_stage(lines, str(out), str(checkpoint)).awaitTermination()
 
 
@@ -33,8 +33,8 @@ def test_landed_stream_with_restart_equals_batch(spark, odd, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
     paths = split_into_files(odd, "landed_lines", staging, 6, order=7)
-    incoming = tmp_path / "incoming"
-    incoming.mkdir()
+    incoming = tmp_path / "incoming" / "landed_lines.parquet"
+    incoming.mkdir(parents=True)
     for p in paths[:3]:
         p.rename(incoming / p.name)
     run_landed(spark, incoming, tmp_path / "out", tmp_path / "ck")
@@ -60,11 +60,11 @@ def test_gas_stream_late_rows_and_restart(spark, odd, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
     paths = split_into_files(odd, "gas_month_dept", staging, 5, order=3)
-    incoming = tmp_path / "incoming"
-    incoming.mkdir()
+    incoming = tmp_path / "incoming" / "gas_month_dept.parquet"
+    incoming.mkdir(parents=True)
 
     def run():
-        monthly = stream_table(spark, str(incoming), "gas_month_dept", E.GAS_MONTH_DEPT, max_files_per_trigger=2)
+        monthly = stream_table(spark, str(incoming.parent), "gas_month_dept", E.GAS_MONTH_DEPT, max_files_per_trigger=2)
         gas.start_gas_yearly(monthly, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
 
     for p in paths[:2]:
