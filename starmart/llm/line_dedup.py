@@ -8,6 +8,9 @@ words themselves. A line goes when an earlier line matches it.
 Many lines may share a run, so no group is turned into all its pairs: every line is first compared
 with the earliest line of each of its runs, which settles copies of one passage in linear time, and
 only lines that are still unsettled look at the other earlier lines.
+
+Most lines share no run with any other. A bit table of fixed size tells nearly all of them apart
+before anything is shuffled; where it errs, a line is looked at in vain.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
@@ -29,6 +33,8 @@ SIMILARITY = 0.8
 COUNTERS = 1 << 16
 #: Bits of a run's hash that are matched; equal hashes of unequal runs fail the verification.
 MATCHED = np.uint64((1 << 48) - 1)
+#: Bits of the tables that pick out runs and lines before a shuffle: 16 MB, whatever the input.
+TABLE_BITS = 1 << 27
 
 _random = np.random.default_rng(20)
 _BYTES = _random.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -81,29 +87,43 @@ def runs_of_words(lines: list[str], words: int = WORDS) -> tuple[np.ndarray, np.
 
 def _signatures(counts: np.ndarray, words: int, similarity: float):
     """Per line: a digest of its runs, how many it has, and its rarest ones that must be matched."""
+    rarity = np.empty(COUNTERS, np.uint64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
 
-    def one_slice(lines: list[str]) -> pd.DataFrame:
-        line, run = runs_of_words(lines, words)
-        order = np.lexsort((run, counts[run % np.uint64(COUNTERS)], line))
-        line, run = line[order], run[order]
-        new = np.concatenate([[True], (line[1:] != line[:-1]) | (run[1:] != run[:-1])])[: len(line)]
-        line, run = line[new], run[new]
-        ends = np.searchsorted(line, np.arange(len(lines) + 1))
-        sizes = np.diff(ends)
-        place = np.arange(len(line)) - ends[line]
-        digests = np.zeros((len(lines), 2), np.uint64)
-        for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)):
-            np.add.at(digests[:, half], line, _mixed(run * np.uint64(factor) + np.uint64(half)))
-        needed = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
-        rarest = np.split((run[place < needed[line]] & MATCHED).view(np.int64), np.cumsum(needed)[:-1])
-        return pd.DataFrame({"digest": [d.tobytes() for d in digests], "size": sizes.astype(np.int32), "rarest": rarest})
-
-    @F.pandas_udf("digest binary, size int, rarest array<bigint>")
-    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.concat([one_slice(lines) for lines in slices(list(batch))], ignore_index=True)
-
-    return signed
+            line, run = runs_of_words(batch.column("content").to_pylist(), words)
+            # One number to sort by: line, rarity of the run, and the bits of its hash that chose no counter.
+            key = line.astype(np.uint64) << np.uint64(44) | rarity[run % np.uint64(COUNTERS)] << np.uint64(28) | run >> np.uint64(36)
+            order = np.argsort(key)
+            line, run = line[order], run[order]
+            new = np.concatenate([[True], (line[1:] != line[:-1]) | (run[1:] != run[:-1])])[: len(line)]
+            line, run = line[new], run[new]
+            filled, starts, sizes = np.unique(line, return_index=True, return_counts=True)
+            if not len(filled):
+                continue
+            halves = [np.add.reduceat(_mixed(run * np.uint64(factor) + np.uint64(half)), starts) for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))]
+            needed = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+            rarest = run[np.arange(len(run)) - np.repeat(starts, sizes) < np.repeat(needed, sizes)] & MATCHED
+            ends = np.concatenate([[0], np.cumsum(needed)]).astype(np.int32)
+            found = batch.select(["id", "line"]).take(pa.array(filled))
+            digests = pa.array([d.tobytes() for d in np.stack(halves, axis=1)], pa.binary())
+            made = [*found.columns, digests, pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(ends, rarest.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(made, ["id", "line", "digest", "size", "rarest"])
+
+    return sign
+
+
+def _bit_table(slots: DataFrame, slot: Column) -> np.ndarray:
+    """Words of 64 bits, with the bit of every ``slot`` (below ``TABLE_BITS``) set."""
+    words = slots.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+    table = np.zeros(TABLE_BITS // 64, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots // 64] >> (slots % 64).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
 def _verified(words: int, similarity: float):
@@ -153,8 +173,7 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     counts = np.zeros(COUNTERS, np.int64)
     for row in counted.collect():
         counts[row.counter] = row.runs
-    signed = lines.select("id", "line", _signatures(counts, words, similarity)("content").alias("made")).select("id", "line", "made.*")
-    signed = kept(signed.where("size > 0"), "signed")
+    signed = kept(lines.mapInArrow(_signatures(counts, words, similarity), f"id {kind}, line int, digest binary, size int, rarest array<bigint>"), "signed")
 
     # One number gives a line's place in the order, and its id and number back; a NULL id counts as 0.
     least, greatest, last = (x or 0 for x in signed.agg(F.min("id"), F.max("id"), F.max("line")).first())
@@ -162,13 +181,46 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     span = F.lit(last + 1).cast(whole)
     at = (F.coalesce(F.col("id").cast(whole) - F.lit(least - 1).cast(whole), F.lit(0).cast(whole)) * span + F.col("line")).cast(whole).alias("at")
 
-    distinct = kept(signed.groupBy("digest").agg(F.min(at).alias("at"), F.first("size").alias("size"), F.first("rarest").alias("rarest")), "distinct")
-    repeated = signed.select(at, "digest").join(distinct.select("digest", F.col("at").alias("first")), "digest").where("at != first")
+    repeated_runs = signed.select(F.explode("rarest").alias("run")).groupBy("run").count().where("count > 1")
+    runs_met = spark.sparkContext.broadcast(_bit_table(repeated_runs, F.col("run") % TABLE_BITS))
+
+    def with_shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lines that may share a run with another, and which runs those are."""
+        for batch in batches:
+            rarest = batch.column("rarest")
+            run, owner = rarest.flatten().to_numpy(), np.repeat(np.arange(len(rarest)), rarest.value_lengths().to_numpy())
+            place = np.arange(len(run)) - np.searchsorted(owner, owner)
+            met = _is_set(runs_met.value, run % TABLE_BITS)
+            filled, sizes = np.unique(owner[met], return_counts=True)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            runs = pa.StructArray.from_arrays([pa.array(place[met].astype(np.int32)), pa.array(run[met])], ["place", "run"])
+            found = batch.select(["at", "digest", "size"]).take(pa.array(filled))
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.ListArray.from_arrays(ends, runs)], ["at", "digest", "size", "runs"])
+
+    met = signed.select(at, "digest", "size", "rarest").mapInArrow(with_shared_runs, f"at {whole}, digest binary, size int, runs array<struct<place: int, run: bigint>>")
+    met = kept(met, "met")
+    distinct = kept(met.groupBy("digest").agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("runs").alias("runs")), "distinct")
+    repeated = met.select("at", "digest").join(distinct.select("digest", F.col("at").alias("first")), "digest").where("at != first")
+
+    entries = distinct.select("at", "size", F.inline("runs"))
+    shared = entries.groupBy("run").agg(F.min(F.struct("at", "size", "place")).alias("head"), F.max("at").alias("latest")).where("head.at != latest")
+    matched = kept(entries.join(shared.select("run", "head"), "run"), "matched")
+
+    slot = F.pmod(F.xxhash64("at"), F.lit(TABLE_BITS))
+    lines_met = spark.sparkContext.broadcast(_bit_table(matched, slot))
+
+    def of_matched_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["at", "content"]).filter(pa.array(_is_set(lines_met.value, batch.column("slot").to_numpy())))
+
+    texts_met = lines.select(at, "content").withColumn("slot", slot).mapInArrow(of_matched_lines, f"at {whole}, content string")
+    content = kept(texts_met.join(matched.select("at").distinct(), "at").dropDuplicates(["at"]), "content")
 
-    entries = distinct.select("at", "size", F.posexplode("rarest").alias("place", "run"))
-    shared = entries.groupBy("run").agg(F.min("at").alias("earliest"), F.max("at").alias("latest")).where("earliest != latest")
-    matched = kept(entries.join(shared.select("run", "earliest"), "run"), "matched")
-    content = kept(lines.select(at, "content").join(matched.select("at").distinct(), "at").dropDuplicates(["at"]), "content")
+    def alike(other_size: Column, other_place: Column) -> Column:
+        """Whether lengths, and what follows the shared run in both lines, allow the similarity."""
+        size, least_common = F.col("size"), F.lit(similarity / (1 + similarity)) * (F.col("size") + other_size) - 1e-9
+        in_reach = F.least(size - F.col("place"), other_size - other_place) >= least_common
+        return (F.least(size, other_size) >= similarity * F.greatest(size, other_size) - 1e-9) & in_reach
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later line of every pair that the words confirm."""
@@ -176,14 +228,12 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         read = pairs.distinct().join(one, "at").join(other, "earlier")
         return read.where(_verified(words, similarity)("at_content", "earlier_content")).select("at").distinct()
 
-    settled = kept(similar(matched.where("at != earliest").select("at", F.col("earliest").alias("earlier"))), "settled")
-    open_lines = matched.where("at != earliest").join(settled, "at", "left_anti")
+    later = matched.where("at != head.at")
+    settled = kept(similar(later.where(alike(F.col("head.size"), F.col("head.place"))).select("at", F.col("head.at").alias("earlier"))), "settled")
+    open_lines = later.join(settled, "at", "left_anti")
     others = matched.select("run", F.col("at").alias("earlier"), F.col("size").alias("other_size"), F.col("place").alias("other_place"))
-    size, other = F.col("size"), F.col("other_size")
-    common = F.lit(similarity / (1 + similarity)) * (size + other) - 1e-9  # runs that the two must share
-    in_reach = F.least(size - F.col("place"), other - F.col("other_place")) >= common
-    alike = (F.least(size, other) >= similarity * F.greatest(size, other) - 1e-9) & in_reach
-    candidates = open_lines.join(others, "run").where((F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("earliest")) & alike)
+    in_order = (F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("head.at"))
+    candidates = open_lines.join(others, "run").where(in_order & alike(F.col("other_size"), F.col("other_place")))
     # A line that repeats a removed one exactly is among the repeated lines already.
     gone = kept(repeated.select("at").unionAll(settled).unionAll(similar(candidates.select("at", "earlier"))), "gone")
     line = F.col("at") % span
