@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
+from starmart.llm.shuffles import brief_shuffles
 from starmart.session import fresh_dir
 
 WORDS = 5
@@ -116,7 +117,8 @@ def _signatures(counts: np.ndarray, words: int, similarity: float):
 
 def _bit_table(slots: DataFrame, slot: Column) -> np.ndarray:
     """Words of 64 bits, with the bit of every ``slot`` (below ``TABLE_BITS``) set."""
-    words = slots.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+    with brief_shuffles(slots.sparkSession):
+        words = slots.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
     table = np.zeros(TABLE_BITS // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
@@ -157,7 +159,8 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     lines = texts.select("id", F.posexplode(F.split("content", "\n")).alias("line", "content"))
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
+        with brief_shuffles(spark):
+            df.write.parquet(f"{path}/{name}")
         return spark.read.schema(df.schema).parquet(f"{path}/{name}")
 
     def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
