@@ -1,4 +1,4 @@
-"""University directory jobs over the ``university_payloads`` table (one row per service response).
+"""University directory jobs over ``university_payloads`` and ``directory_responses`` (one row per service response).
 
 The SQL table of the directory is kept either in a JDBC database, when a URL is given, or as
 a Parquet table in the work folder with the same columns, so that the job runs where no
@@ -17,7 +17,7 @@ from starmart.plans import directory as D
 from starmart.session import fresh_dir
 from starmart.sources.delimited import read_csv, write_csv
 from starmart.sources.jdbc import jdbc_append, jdbc_scan
-from starmart.sources.json_records import read_json_lines, write_json_lines
+from starmart.sources.json_records import is_json_array, read_json_lines, write_json_lines
 from starmart.sources.tables import read_table
 
 
@@ -122,3 +122,17 @@ def university_directory(
     table = D.table_rows(flat)
     stored = store_table(spark, table, folder, jdbc_url, jdbc_properties)
     return export_table(spark, stored, folder)
+
+
+def keep_register(responses: DataFrame, folder: str) -> DataFrame:
+    """Current entry of every university; responses that are no complete JSON array are written to
+    ``<folder>/failed`` as they came and give no record."""
+    valid = is_json_array("body")
+    responses.where(~valid).write.parquet(f"{folder}/failed")
+    # Spark may parse records before it applies a filter, so a failed body is blanked, not filtered out.
+    return D.register(responses.withColumn("body", F.when(valid, F.col("body"))))
+
+
+def university_register(spark: SparkSession, root: str) -> DataFrame:
+    """One current entry per university from all directory responses, failed ones set aside."""
+    return keep_register(read_table(spark, root, "directory_responses"), fresh_dir(spark, "register"))

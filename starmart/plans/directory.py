@@ -50,6 +50,24 @@ def records(payloads: DataFrame) -> DataFrame:
     return out.withColumnRenamed("state-province", "state_province")
 
 
+def register(responses: DataFrame) -> DataFrame:
+    """One row per university, ``(alpha_two_code, name)``, with the details of its latest record.
+
+    A body is a complete array, or NULL where the response gives no records. The latest record has the greatest ``fetched_at``, then
+    ``response_id``, then place in its array. Records are combined before they are shuffled, so a
+    university that most responses list costs no more than any other.
+    """
+    recs = explode_records(responses, "body", RECORD_SCHEMA, ["response_id", "fetched_at"]).withColumnRenamed("state-province", "state_province")
+    details = ["country", "state_province", *LIST_FIELDS]
+    flat = recs.select(
+        "response_id", "fetched_at", "record_no", *[text_or_empty(c).alias(c) for c in TEXT_FIELDS], *[join_array(c).alias(c) for c in LIST_FIELDS]
+    )
+    latest = F.max(F.struct("fetched_at", "response_id", "record_no", *details)).alias("latest")
+    seen = [F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("n_records")]
+    grouped = flat.groupBy("alpha_two_code", "name").agg(latest, *seen)
+    return grouped.select("alpha_two_code", "name", *[f"latest.{c}" for c in details], "first_seen", "last_seen", "n_records")
+
+
 def with_defaults(recs: DataFrame) -> DataFrame:
     """'' for missing or null text, an empty list for a missing or null list."""
     return recs.select(

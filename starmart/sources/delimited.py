@@ -32,6 +32,27 @@ def split_fields(line: Column | str, sep: str = ";") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(_field_pattern(sep)), 1)
 
 
+def _record_pattern(sep: str) -> str:
+    s = re.escape(sep)
+    # Within a field a carriage return ends the record only before a line feed. Empty lines are no records.
+    plain = rf"(?:[^{s}\r\n]|\r(?!\n))*+"
+    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"{plain}|{plain})'
+    return rf"(?!\r?\n|\z){field}(?:{s}{field})*+"
+
+
+def split_records(text: Column | str, sep: str = ";") -> Column:
+    """Records of a whole delimited text, in order and as written; empty lines are left out.
+
+    LF or CRLF ends a record, except inside a quoted field, which keeps its line breaks.
+    """
+    return F.regexp_extract_all(F.col(text) if isinstance(text, str) else text, F.lit(_record_pattern(sep)), F.lit(0))
+
+
+def first_record(text: Column | str, sep: str = ";") -> Column:
+    """The first of :func:`split_records`, found without cutting the rest; '' when there is none."""
+    return F.regexp_extract(F.col(text) if isinstance(text, str) else text, _record_pattern(sep), 0)
+
+
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 

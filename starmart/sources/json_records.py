@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,18 @@ def explode_records(
     )
 
 
+def is_json_array(body: Column | str) -> Column:
+    """Whether the whole text is one valid JSON array; false for NULL.
+
+    The text is parsed as the only value of an object, so a cut-off array and text after its end
+    are both errors. Only syntax counts, not what the elements hold.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(F.concat(F.lit('{"whole":'), text, F.lit("}")), "whole string, broken string", strict)
+    return F.coalesce(text.rlike(r"^\s*\[") & parsed["broken"].isNull() & parsed["whole"].isNotNull(), F.lit(False))
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per line; NULL fields are omitted, so fill them first if needed."""
     df.write.mode(mode).json(path)
