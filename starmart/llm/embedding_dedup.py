@@ -148,7 +148,7 @@ def near_duplicates(vectors: DataFrame, *, least_cosine: float = 0.98, id_col: s
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         there, here = cell[cell["lies"]], cell[~cell["lies"]]
         if there.empty or here.empty:
-            return pd.DataFrame({"a": [], "b": [], "links": []}).astype({"links": "int64"})
+            return pd.DataFrame({"a": [], "b": [], "links": []}, dtype=object).astype({"links": "int64"})
         residents, names, copies = _matrix(there["unit"]), there["node"].to_numpy(), there["copies"].to_numpy()
         guests = here["node"].to_numpy()
         linked = np.concatenate([_matrix(here["unit"][i : i + 1000]) @ residents.T >= least_cosine for i in range(0, len(here), 1000)])
@@ -165,8 +165,10 @@ def near_duplicates(vectors: DataFrame, *, least_cosine: float = 0.98, id_col: s
             if (lower == roots).all():
                 break
             roots = lower
-        joined = seen < len(names)
-        return pd.DataFrame({"a": guests[joined], "b": names[seen[joined]], "links": links[joined]})
+        joined, hung = seen < len(names), roots != np.arange(len(names))
+        # Residents need not visit this block themselves, so their way to the root is kept as well.
+        ends = np.concatenate([guests[joined], names[hung]]), np.concatenate([names[seen[joined]], names[roots[hung]]])
+        return pd.DataFrame({"a": ends[0], "b": ends[1], "links": np.concatenate([links[joined], np.zeros(hung.sum(), np.int64)])})
 
     dealt.groupBy(*keys).applyInPandas(compare, "a string, b string, links bigint").write.parquet(f"{path}/links")
     links = spark.read.schema("a string, b string, links bigint").parquet(f"{path}/links")

@@ -15,6 +15,7 @@ import tiktoken
 import xxhash
 
 from starmart.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, line_dedup, secret_scan, simhash_dedup, source_mix, token_counts, url_filter
+from starmart.llm.components import roots_of
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -114,6 +115,22 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i] == (0, i) for i, _, _ in odd)
 
 
+def test_embedding_groups_hold_together_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 12)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 10)
+    # A path of 40 vectors whose links all lead from one cell to another, and 8 vectors without links.
+    side, ends = np.zeros((48, 48)), np.eye(48)
+    side[:40:2, 0] = 1
+    side[1:40:2, :2] = side[40:, :2] = 0.9, 0.19**0.5
+    ends[np.arange(1, 40), np.arange(39)] = 1
+    vectors = np.concatenate([side, ends / np.linalg.norm(ends, axis=1, keepdims=True)], axis=1)
+    rows = [(100 * label + i, v.tolist(), label) for label in range(40) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicates(table, least_cosine=0.6).collect()
+    wrong = {r.vec_id // 100 for r in found if r.component_id % 100 != (0 if r.vec_id % 100 < 40 else r.vec_id % 100)}
+    assert len(found) == len(rows) and not wrong
+
+
 def test_later_lines_equal_brute_force(spark):
     pick = random.Random(5)
     lines = [" ".join(pick.choice("abcdefgh") * 3 for _ in range(pick.choice((2, 12, 40)))) for _ in range(60)]
