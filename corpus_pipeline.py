@@ -37,9 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix: each document as often as the mix takes it, to the nearest whole document."""
+    """The mix: each document as often as the mix takes it.
+
+    A part of a document is rounded up or down by a number drawn from its id, and up as often as the
+    part is large, so that long documents of a source of low weight keep their share.
+    """
     mixed = source_mix.mix_sources(docs, into="__mix")
-    copies = F.when(F.col("__mix.size") > 0, F.round(F.col("__mix.taken") / F.col("__mix.size"))).otherwise(0).cast("int")
+    drawn = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    copies = F.when(F.col("__mix.size") > 0, F.floor(F.col("__mix.taken") / F.col("__mix.size") + drawn)).otherwise(0).cast("int")
     return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
 
 

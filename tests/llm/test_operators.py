@@ -14,6 +14,7 @@ import sentencepiece
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from starmart.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, line_dedup, secret_scan, simhash_dedup, source_mix, token_counts, url_filter
 from starmart.llm.components import roots_of
 
@@ -165,6 +166,16 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_long_documents_of_a_light_source_stay_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_WORDS", 1000)
+    short = [("w " * 400, f"s{i:02}") for i in range(12) if i != 1 for _ in range(44 * (3, 1, 2)[i % 3])]
+    rows = [(i, *row) for i, row in enumerate([("w " * 1500, "s01")] * 100 + short)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    target = source_mix.mix_sources(docs).where("source = 's01'").first().mix.target
+    assert target < 0.25 * 150_000
+    assert 1500 * corpus_pipeline.mix_to_weights(spark, docs, "").where("source = 's01'").count() == pytest.approx(target, rel=0.4)
+
+
 def test_url_rules_and_models(spark):
     urls = [f"http://good{i}.example/read/{i}" for i in range(60)] + [f"http://spam{i}.test/win/{i}" for i in range(60)]
     rows = [*enumerate(urls), (200, None), (201, "no host"), (202, "HTTP://Sub.GOOD.example?x"), (203, "http://good77.other/read/7"), (204, "http://spam77.other/win/7")]
