@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, line_dedup, secret_scan, simhash_dedup, source_mix, token_counts, url_filter
+from starmart.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    repeated_passages,
+    secret_scan,
+    simhash_dedup,
+    source_mix,
+    token_counts,
+    url_filter,
+    vector_codes,
+    whitening,
+)
 from starmart.session import fresh_dir
 from starmart.sources.tables import read_table
 
@@ -85,3 +99,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(~held_out))
     judged = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(F.col("text"), model, docs).alias("found"))
     return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 main components of all, scaled to variance one; a row for each component."""
+    made = whitening.whiten(read_table(spark, folder, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "along")
+    rows = made.select("vec_id", "n", "deviation", "identity_error", each)
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "along.whitened", "along.explained", "identity_error")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """An 8-byte code for every embedding, with its error and that of all embeddings of its label."""
+    made = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    index = lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))
+    rows = made.select("vec_id", "label", F.array_join(F.transform("code", index), "").alias("code"), "error", F.sha2("codebooks", 256).alias("codebooks_sha256"))
+    path = f"{fresh_dir(spark, 'vector-codes')}/rows"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    labels = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    joined = rows.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 200 bytes that occur anywhere else, and its digest."""
+    made = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return made.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
