@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder."""
+"""Session-level helpers: the shared work folder and the tables that a run keeps there for itself."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -37,3 +37,46 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{run_id()}"
 
+
+
+class Workspace:
+    """The tables that one run writes for itself, in a new folder under the shared work folder.
+
+    Only what this object wrote is ever removed: a name it did not write is refused.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self._spark = spark
+        self.path = fresh_dir(spark, job)
+        self._written: set[str] = set()
+
+    def location(self, name: str) -> str:
+        """Where the table ``name`` is to be written by the caller; it then belongs to this workspace."""
+        if name in self._written:
+            raise ValueError(f"{name} is already written in {self.path}")
+        self._written.add(name)
+        return f"{self.path}/{name}"
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as Parquet and read back, so that nothing before it runs again."""
+        location = self.location(name)
+        df.write.parquet(location)
+        return self._spark.read.schema(df.schema).parquet(location)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that no frame in use reads any more."""
+        for name in names:
+            self._written.remove(name)
+            self._remove(f"{self.path}/{name}")
+
+    def close(self) -> None:
+        """Remove all tables left, and the folder once it is empty."""
+        self.drop(*sorted(self._written))
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+        if files.exists(path) and not files.listStatus(path):
+            files.delete(path, False)
+
+    def _remove(self, location: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
