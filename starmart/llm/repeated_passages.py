@@ -10,8 +10,8 @@ a suffix array with its LCP array. A scan with a stack visits the tree of common
 the bytes before the anchor are compared as well, which shows how far every occurrence extends to the
 left with another one. That gives the longest repeats of all occurrences, not only of neighbours.
 
-A bucket with too many different contexts is cut into narrower ones, whose passages have longer strings in
-common, down to single passages, so no task ever holds more than ``CROWDED`` entries of a bucket.
+No task holds more than ``CROWDED`` entries of a bucket. Those of a fuller one are cut into their passages,
+which are the intervals of depth ``least`` themselves, and counted all over the cluster.
 """
 
 from __future__ import annotations
@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
 from starmart.llm.shuffles import brief_shuffles
-from starmart.session import fresh_dir
+from starmart.session import Workspace
 
 LEAST = 200
 ANCHOR = 32
-#: Different contexts of a bucket that one task compares, and how many passages of a fuller one stay together.
-CROWDED = 2_000
-NARROWER = (16, 1)
+#: Entries of a bucket that one task compares: about 8 MB.
+CROWDED = 20_000
 #: Bytes looked at together; places in them take 24 bits.
 SLICE = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
@@ -107,28 +106,6 @@ def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select("row", "content").join(lists, "row")
 
 
-def _narrowed(least: int, width: int):
-    """Contexts cut into those of at most ``width`` passages, in the bucket of what these have in common."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made, pieces, cores = [], [], []
-            for row, data, contexts in zip(*(batch.column(c).to_pylist() for c in ("row", "content", "contexts"))):
-                for context in contexts:
-                    anchor = context["start"] + context["shift"]
-                    nearest = anchor - (context["start"] + context["length"] - least)
-                    for block in range(nearest // width, context["shift"] // width + 1):
-                        start, last = anchor - min(context["shift"], block * width + width - 1), anchor - max(nearest, block * width)
-                        made.append((row, start, anchor - start, last - start + least))
-                        pieces.append(data[start : last + least])
-                        common = data[anchor - block * width : anchor - block * width - width + 1 + least]
-                        cores.append(b"%d " % block + common)
-            if made:
-                yield from _as_occurrences([np.column_stack([np.array(made), _digests(cores)[:, 0], _digests(pieces)])])
-
-    return cut
-
-
 def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What follows the start of each context's anchor, and what comes before it, backwards."""
     for batch in batches:
@@ -136,9 +113,26 @@ def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, contexts in zip(batch.column("content").to_pylist(), batch.column("contexts").to_pylist()):
             for c in contexts:
                 at = c["start"] + c["shift"]
-                rows.append((c["bucket"], c["one"], c["two"], data[at : c["start"] + c["length"]], data[c["start"] : at][::-1]))
+                rows.append((c["bucket"], c["one"], c["two"], c["entries"], data[at : c["start"] + c["length"]], data[c["start"] : at][::-1]))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (*[pa.int64()] * 3, *[pa.binary()] * 2))], [*ENTRY, "after", "before"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (*[pa.int64()] * 4, *[pa.binary()] * 2))], [*ENTRY, "entries", "after", "before"])
+
+
+def _passages(least: int):
+    """Digest and place of every passage of every entry."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for one, two, after, before in zip(*(batch.column(c).to_pylist() for c in ("one", "two", "after", "before"))):
+                data = before[::-1] + after
+                count = len(data) - least + 1
+                made.append(np.column_stack([_digests([data[i : i + least] for i in range(count)]), np.full(count, one), np.full(count, two), np.arange(count)]))
+            if made:
+                columns = np.ascontiguousarray(np.concatenate(made).T)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:4]), pa.array(columns[4].astype(np.int32))], ["digest", "digest2", "one", "two", "from"])
+
+    return cut
 
 
 def _padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -255,37 +249,34 @@ def remove_repeats(docs: DataFrame, *, least: int = LEAST, id_col: str = "doc_id
     if least < 2 * ANCHOR:
         raise ValueError(f"repeats must be at least {2 * ANCHOR} bytes long, not {least}")
     shorten_batches()
-    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "repeats")
+    work = Workspace(docs.sparkSession, "repeats")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        with brief_shuffles(spark):
-            df.write.parquet(f"{path}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+        with brief_shuffles(docs.sparkSession):
+            return work.keep(df, name)
 
     content = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary")
     rows = kept(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("id"), content.alias("content")), "rows")
-    places = kept(rows.select("row", "content").mapInArrow(_occurrences(least), OCCURRENCES), "places")
-    spans = []
-    for step, width in enumerate((*NARROWER, 0)):
-        counted = places.groupBy(*ENTRY).agg(
-            F.count("*").alias("copies"), F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.min("shift").alias("shift"), F.min("length").alias("length")
-        )
-        entries = kept(counted, f"entries{step}")
-        sizes = kept(entries.groupBy("bucket").agg(F.count("*").alias("entries")).where("entries > 1"), f"buckets{step}")
-        compared = entries.join(sizes.where(f"entries <= {CROWDED}").select("bucket"), "bucket")
-        sides = _texts_of(rows, compared).mapInArrow(_sides, "bucket bigint, one bigint, two bigint, after binary, before binary")
-        scanned = sides.repartition("bucket").sortWithinPartitions("bucket", "after").mapInArrow(_repeated_parts(least), "one bigint, two bigint, from int, to int")
-        everywhere = entries.where("copies > 1").select("one", "two", F.lit(0).alias("from"), F.col("length").alias("to"))
-        parts = kept(everywhere.unionAll(scanned), f"parts{step}")
-        spans.append(places.join(parts, ["one", "two"]).select("row", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to")))
-        crowded = sizes.where(f"entries > {CROWDED}").select("bucket")
-        if not width or crowded.isEmpty():
-            break
-        fuller = places.join(crowded, "bucket").select("row", "start", "shift", "length")
-        places = kept(_texts_of(rows, fuller).mapInArrow(_narrowed(least, width), OCCURRENCES), f"places{step}")
-    covered = spans[0]
-    for more in spans[1:]:
-        covered = covered.unionAll(more)
-    covered = kept(covered.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("covered")), "covered")
+    every = kept(rows.select("row", "content").mapInArrow(_occurrences(least), OCCURRENCES), "every")
+    met = every.groupBy("bucket").count().where("count > 1").select("bucket")
+    places = kept(every.join(met, "bucket"), "places")
+    work.drop("every")
+
+    example = [F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.min("shift").alias("shift"), F.min("length").alias("length")]
+    entries = kept(places.groupBy(*ENTRY).agg(F.count("*").alias("copies"), *example), "entries")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("entries")).where("entries > 1")
+    sides = kept(_texts_of(rows, entries.join(shared, "bucket")).mapInArrow(_sides, "bucket bigint, one bigint, two bigint, entries bigint, after binary, before binary"), "sides")
+    sorted_ = sides.where(F.col("entries") <= CROWDED).repartition("bucket").sortWithinPartitions("bucket", "after")
+    scanned = sorted_.mapInArrow(_repeated_parts(least), "one bigint, two bigint, from int, to int")
+    passages = kept(sides.where(F.col("entries") > CROWDED).mapInArrow(_passages(least), "digest bigint, digest2 bigint, one bigint, two bigint, from int"), "passages")
+    repeated = passages.groupBy("digest", "digest2").count().where("count > 1")
+    counted = passages.join(repeated, ["digest", "digest2"]).select("one", "two", "from", (F.col("from") + least).alias("to"))
+    everywhere = entries.where("copies > 1").select("one", "two", F.lit(0).alias("from"), F.col("length").alias("to"))
+    parts = kept(everywhere.unionAll(scanned).unionAll(counted), "parts")
+    work.drop("entries", "sides", "passages")
+
+    spans = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+    covered = kept(places.join(parts, ["one", "two"]).groupBy("row").agg(F.array_sort(F.collect_list(spans)).alias("covered")), "covered")
+    work.drop("places", "parts")
     made = rows.join(covered, "row", "left").select(F.col("id").alias(id_col), without_spans(F.col("content"), F.col("covered")).alias("made"))
     return made.select(id_col, "made.*")
