@@ -170,6 +170,23 @@ def decode(ids: Column, ranks_path: str) -> Column:
     return decoded(ids)
 
 
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """Struct of the ``token_ids`` of ``text`` and ``decoded_sha256``, the digest of what they decode to."""
+    shorten_batches()
+    with open(ranks_path, "rb") as file:
+        ranks = file.read()
+
+    @F.pandas_udf("token_ids array<int>, decoded_sha256 string")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec_of(ranks, SPLIT_PATTERN)
+        for batch in texts:
+            lists = [codec.encode(text or "") for text in batch]
+            digests = [hashlib.sha256(codec.decode(ids)).hexdigest() for ids in lists]
+            yield pd.DataFrame({"token_ids": pd.Series([np.array(ids, np.int32) for ids in lists], dtype="object"), "decoded_sha256": digests})
+
+    return coded(text)
+
+
 def round_trip(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode and decode every row: id, ``n_tokens`` and digests of the ids and of the decoded bytes.
 

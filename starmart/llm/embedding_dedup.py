@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -97,15 +98,24 @@ def near_duplicates(vectors: DataFrame, *, least_cosine: float = 0.98, id_col: s
     Rows of one label are linked when the cosine of their vectors, in double precision, is at least
     ``least_cosine``. ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id that links reach, and ``kept`` marks the rows with that id. Rows without a label, and
-    vectors that are NULL, zero, not finite or of another length than most, are linked with nothing.
-    Equal vectors are compared once and counted as often as they occur. Other columns are not read,
-    and an empty table gives an empty result.
+    vectors that are NULL, zero or not finite, are linked with nothing. Vectors of each length have an
+    index of their own, since only those of one length have a cosine. Equal vectors are compared once
+    and counted as often as they occur. Other columns are not read, and an empty table gives an empty
+    result.
     """
+    size = F.coalesce(F.size(F.col(f"`{vector_col}`")), F.lit(-1))
+    lengths = sorted(r.length for r in vectors.select(size.alias("length")).distinct().collect())
+    columns = {"id_col": id_col, "vector_col": vector_col, "label_col": label_col}
+    parts = [_of_length(vectors.where(size == length), length, least_cosine, **columns) for length in lengths]
+    return reduce(DataFrame.unionAll, parts) if parts else _of_length(vectors, 0, least_cosine, **columns)
+
+
+def _of_length(vectors: DataFrame, length: int, least_cosine: float, *, id_col: str, vector_col: str, label_col: str) -> DataFrame:
+    """:func:`near_duplicates` of vectors of one ``length``."""
     spark = vectors.sparkSession
     kind = vectors.schema[id_col].dataType.simpleString()
     path = fresh_dir(spark, "embeddings")
     identity, vector, label = F.col(f"`{id_col}`"), F.col(f"`{vector_col}`"), F.col(f"`{label_col}`").cast("string")
-    length = vectors.where(vector.isNotNull()).agg(F.mode(F.size(vector))).first()[0] or 0
     made = vectors.select(identity.alias("id"), label.alias("label"), _unit_vectors(length)(label, vector).alias("made"))
     made.select("id", "label", "made.*").write.parquet(f"{path}/rows")
     rows = spark.read.schema(f"id {kind}, label string, node string, unit binary").parquet(f"{path}/rows")

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import shorten_batches
 
 PLACES = 1 << 14
-#: Bounds of what a model is fitted on: labelled texts of each language, about, and languages.
+#: Bounds of what a model is fitted on: labelled texts of each language, about, and of all. Where there are
+#: so many languages that the second counts, each has fewer texts, but never less than one.
 FITTED_TEXTS = 600
-FITTED_LANGUAGES = 1000
+FITTED_IN_ALL = 600_000
 CENTROIDS = 4
 #: A text is rejected below this share of the cosine that nearly all training texts reach.
 REJECT_SHARE = 0.2
@@ -104,9 +105,10 @@ def learn_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: st
     shorten_batches()
     known = labelled.where(F.col(f"`{lang_col}`").isNotNull())
     label, chance = F.col(f"`{lang_col}`").cast("string"), F.pmod(F.xxhash64(F.lit("language"), F.col(f"`{id_col}`")), F.lit(1_000_000))
-    sizes = known.groupBy(label.alias("label")).count().orderBy(F.desc("count"), "label").limit(FITTED_LANGUAGES).collect()
+    sizes = known.groupBy(label.alias("label")).count().collect()
     if not sizes:
         return fit_centroids({})
+    fitted_texts = max(1, min(fitted_texts, FITTED_IN_ALL // len(sizes)))
     below = F.create_map(*[F.lit(x) for r in sizes for x in (r.label, 1_000_000 * fitted_texts // r["count"] + 1)])
 
     @F.pandas_udf("places array<int>, counts array<int>")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
+from starmart.llm.row_keys import with_own_keys
 from starmart.llm.shuffles import brief_shuffles
 from starmart.session import fresh_dir
 
@@ -78,9 +79,9 @@ def runs_of_words(lines: list[str], words: int = WORDS) -> tuple[np.ndarray, np.
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
     run, whole = np.zeros(len(word), np.uint64), np.ones(len(word), bool)
     for k in range(words):
-        inside = np.zeros(len(word), bool)
-        inside[: len(word) - k] = line[k:] == line[: len(word) - k]
-        run[inside] += _PLACES[k] * word[k:][inside[: len(word) - k]]
+        inside, left = np.zeros(len(word), bool), max(0, len(word) - k)
+        inside[:left] = line[k:] == line[:left]
+        run[inside] += _PLACES[k] * word[k:][inside[:left]]
         whole &= inside
     first = np.concatenate([[True], line[1:] != line[:-1]])
     return line[whole | first], _mixed(run[whole | first])
@@ -249,12 +250,14 @@ def deduplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """``docs`` without the lines that an earlier line of any document matches.
 
     Every row and column stays; only the text changes, and a text may end up empty. NULL texts stay
-    NULL, and an empty table stays empty. See :func:`later_lines` for what counts as a match.
+    NULL, and an empty table stays empty. Rows that share an id, or have none, are documents of their own.
+    See :func:`later_lines` for what counts as a match.
     """
+    columns, (docs, id_col) = docs.columns, with_own_keys(docs, id_col)
     gone = later_lines(docs, id_col=id_col, text_col=text_col, words=words, similarity=similarity)
     by_id = gone.groupBy(F.col("id").alias("__id")).agg(F.collect_list("line").alias("__gone"))
     text = F.col(f"`{text_col}`")
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__gone", i))
     changed = F.when(F.col("__gone").isNull(), text).otherwise(F.array_join(left, "\n"))
     joined = docs.join(by_id, F.col(f"`{id_col}`").eqNullSafe(F.col("__id")), "left")
-    return joined.select(*[changed.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    return joined.select(*[changed.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns])
