@@ -1,7 +1,8 @@
 """From raw documents to token ids of a training mix, in five stages.
 
 Every stage takes ``(spark, docs, folder)`` and returns the documents it leaves, with the columns it
-was given; the last returns token ids. Between stages the documents are written as Parquet, so a
+was given; the last returns token ids. NULL texts count as empty, repeated rows and ids do no harm, and an
+empty table stays empty. Between stages the documents are written as Parquet, so a
 stage never runs again because a later one lost an executor. A stage goes by ``docs`` alone;
 ``folder``, where the source tables lie, is there for stages that need another table.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe, language_id, line_dedup, simhash_dedup, source_mix
 from starmart.llm.jobs import tokenizer_file
+from starmart.llm.row_keys import with_own_keys
 from starmart.session import fresh_dir
 from starmart.sources.tables import read_table
 
@@ -31,9 +33,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
-    kept = simhash_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    """One document of every group of near copies: the one with the smallest id, and one only if ids repeat."""
+    keyed, key = with_own_keys(docs, "doc_id")
+    kept = simhash_dedup.near_duplicates(keyed, id_col=key).where("kept").select(F.col(key).alias("__kept"))
+    return keyed.join(kept, F.col(key) == F.col("__kept"), "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +52,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Id, source, token ids and number of tokens of every document of the mix."""
-    ids = byte_bpe.encode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", "source", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
+    """Id, source, token ids, their number and the digest of what they decode to, for every document of the mix."""
+    coded = byte_bpe.encode_and_decode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return docs.select("doc_id", "source", coded.alias("coded")).select("doc_id", "source", "coded.*").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
@@ -59,7 +62,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", drop_near_duplicates),
     ("mixing sources to target weights", mix_to_weights),
-    ("byte-level BPE encoding", encode_to_tokens),
+    ("byte-level BPE encoding and decoding", encode_to_tokens),
 ]
 
 
