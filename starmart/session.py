@@ -46,7 +46,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self.path = fresh_dir(spark, job)
         self._written: set[str] = set()
 
@@ -61,7 +61,7 @@ class Workspace:
         """``df`` written as Parquet and read back, so that nothing before it runs again."""
         location = self.location(name)
         df.write.parquet(location)
-        return self._spark.read.schema(df.schema).parquet(location)
+        return self.spark.read.schema(df.schema).parquet(location)
 
     def drop(self, *names: str) -> None:
         """Remove tables that no frame in use reads any more."""
@@ -72,11 +72,11 @@ class Workspace:
     def close(self) -> None:
         """Remove all tables left, and the folder once it is empty."""
         self.drop(*sorted(self._written))
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if files.exists(path) and not files.listStatus(path):
             files.delete(path, False)
 
     def _remove(self, location: str) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

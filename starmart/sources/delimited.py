@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.text import trim_space
 from starmart.operators.joins import lookup_join
+from starmart.session import Workspace
 from starmart.sources.tables import type_text_columns
 
 
@@ -169,40 +170,108 @@ def read_csv(
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` as ``file_name``, ``line_no`` (1-based within its
-    file), ``row_no`` (1-based across all files in name order) and ``line``.
+def _lines_and_blocks(work: Workspace, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files under ``path`` as they stand, and one row per block that tasks read them in.
 
-    Files are split into blocks and read in parallel like any text source. Within a block the
-    lines keep their order, so a line's number is its block's offset plus its place in the
-    block; block offsets are a prefix sum over one small row per block. No file is ever read by
-    a single task or collected. Empty lines are kept (and numbered), as in the file. A quoted
-    cell holding a line break is split like any other line.
+    The files are scanned once: lines are written with their block and their place in it, so what is
+    worked out from the blocks always fits the lines, however the files were split. ``odd`` marks lines
+    with an odd number of quotes, after which a quoted cell is open that was closed before, or the reverse.
+    A block knows how many lines come before it and whether it starts and ends inside a quoted cell.
     """
-    raw = spark.read.text(path).select(
+    scanned = work.spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("__blk"),
-        F.monotonically_increasing_id().alias("__pos"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        (F.length(F.regexp_replace("value", '[^"]+', "")) % 2).alias("odd"),
         F.col("value").alias("line"),
     )
-    blocks = raw.groupBy("file_name", "__blk").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    earlier = Window.orderBy("file_name", "__blk").rowsBetween(Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy("file_name").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "file_name",
-        "__blk",
-        "__first",
-        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__row_off"),
-        F.coalesce(F.sum("__n").over(in_file), F.lit(0)).alias("__line_off"),
+    lines = work.keep(scanned, "lines")
+    sizes = lines.groupBy("file_name", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first"), F.sum("odd").alias("odd_lines")
     )
-    numbered = lookup_join(raw, blocks, ["file_name", "__blk"], ["__first", "__row_off", "__line_off"], null_safe=False)
-    within = F.col("__pos") - F.col("__first")
-    return numbered.select(
+    earlier = Window.orderBy("file_name", "block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.select(
         "file_name",
-        (F.col("__line_off") + within + 1).cast("long").alias("line_no"),
-        (F.col("__row_off") + within + 1).cast("long").alias("row_no"),
-        "line",
+        "block",
+        "first",
+        "odd_lines",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lines_before"),
+        (F.coalesce(F.sum("odd_lines").over(before), F.lit(0)) % 2).alias("starts_inside"),
+        (F.sum("odd_lines").over(in_file.rowsBetween(Window.unboundedPreceding, 0)) % 2).alias("ends_inside"),
+        F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, 0)).alias("last_line"),
+        F.lead("block").over(in_file).isNull().alias("ends_file"),
     )
+    return lines, work.keep(blocks, "blocks")
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame, take: Sequence[str] = ()) -> DataFrame:
+    joined = lookup_join(lines, blocks, ["file_name", "block"], ["first", "rows_before", "lines_before", *take], null_safe=False)
+    place = F.col("pos") - F.col("first") + 1
+    return joined.withColumn("line_no", F.col("lines_before") + place).withColumn("row_no", F.col("rows_before") + place)
+
+
+def _ended(line: Column | str) -> Column:
+    """A line or record without the carriage return of a CRLF line end."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as ``file_name``, ``line_no`` (1-based within its
+    file), ``row_no`` (1-based across all files in name order) and ``line``.
+
+    LF or CRLF ends a line. Files are read in blocks by many tasks, and a line's number is its block's
+    offset plus its place in the block; offsets are prefix sums over one small row per block. Empty lines
+    are kept and numbered, and a quoted cell holding a line break is split: see :func:`read_records`.
+    """
+    return _numbered(*_lines_and_blocks(Workspace(spark, "delimited"), path)).select("file_name", "line_no", "row_no", _ended("line").alias("line"))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but a line break inside a quoted cell doesn't end the ``line``.
+
+    ``line_no`` and ``row_no`` are those of the line on which a record starts; line breaks inside it are
+    kept as they are. A quote opens a cell or closes it, also as part of a doubled one, so whether a line
+    starts inside a cell follows from how many quotes come before it. Each block counts its own, and a
+    prefix sum over the blocks tells each one how it starts. Only blocks where cells run over a line end
+    are put in order; all other lines are records already. A file whose last cell is never closed fails.
+    """
+    work = Workspace(spark, "delimited")
+    lines, blocks = _lines_and_blocks(work, path)
+    unclosed = blocks.where("ends_file and ends_inside = 1").select("file_name").first()
+    if unclosed:
+        raise ValueError(f"a quoted cell is never closed in {unclosed.file_name}")
+    numbered = _numbered(lines, blocks, ["odd_lines", "starts_inside", "ends_inside", "last_line"])
+    broken = (F.col("odd_lines") > 0) | (F.col("starts_inside") == 1)
+    columns = ["file_name", "line_no", "row_no", "line"]
+    plain = numbered.where(~broken).select(*columns).withColumn("line", _ended("line"))
+    if blocks.where(broken).isEmpty():
+        return plain
+
+    in_block = Window.partitionBy("file_name", "block").orderBy("pos")
+    quotes = F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    opens = numbered.where(broken).withColumn("opens", (F.col("starts_inside") + quotes) % 2 == 0)
+    start = F.last(F.when(F.col("opens"), F.col("line_no")), ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    pieces = _joined(opens.withColumn("start", start), ["file_name", "block", "start"], ["ends_inside", "last_line"])
+
+    # Records that run over a block's end are in two pieces or more: a few rows per block.
+    cut = F.col("start").isNull() | ((F.col("ends_inside") == 1) & (F.col("last_no") == F.col("last_line")))
+    in_file = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    edges = pieces.where(cut).withColumn("start", F.last("start", ignorenulls=True).over(in_file))
+    whole = pieces.where(~cut).select(*columns).unionByName(_joined(edges, ["file_name", "start"]).select(*columns))
+    records = work.keep(plain.unionByName(whole.withColumn("line", _ended("line"))), "records")
+    work.drop("lines", "blocks")
+    return records
+
+
+def _joined(pieces: DataFrame, keys: Sequence[str], take: Sequence[str] = ()) -> DataFrame:
+    """One row per value of ``keys``: its lines in order as one text, with the numbers of the first and last."""
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    numbers = [F.min("line_no").alias("line_no"), F.min("row_no").alias("row_no"), F.max("line_no").alias("last_no")]
+    grouped = pieces.groupBy(*keys).agg(in_order.alias("lines"), *numbers, *[F.first(c).alias(c) for c in take])
+    return grouped.withColumn("line", F.array_join(F.transform("lines", lambda x: x["line"]), "\n")).drop("lines")
 
 
 def read_delimited_table(
@@ -212,17 +281,21 @@ def read_delimited_table(
     *,
     sep: str = ";",
     order_column: str | None = "row_no",
+    line_column: str | None = None,
 ) -> DataFrame:
     """Read delimited files with a header into the declared ``columns``, found by header name.
 
+    Files are shared among tasks in blocks, whatever their size, and quoted cells may hold line breaks.
+
     Header names are matched after removing surrounding white space, so column order may differ
     between files. A line with more fields than its header is skipped and a shorter one padded
     with NULL; cells are typed by declaration with missing-value tokens read as NULL. When
     ``order_column`` is declared but absent from the files, it is filled with the line's
-    position across all files, which then serves as first-seen order. Fails up front, naming
-    them, when a declared column is missing from any file's header.
+    position across all files, which then serves as first-seen order. ``line_column`` adds the line
+    of its file on which each record starts, as the first column. Fails up front, naming them, when a
+    declared column is missing from any file's header.
     """
-    lines = read_lines(spark, path)
+    lines = read_records(spark, path)
     heads = landed_headers(lines, sep)
     lacking = heads.select(
         *[F.sum(F.when(~F.array_contains("header", n), 1).otherwise(0)).alias(n) for n in columns]
@@ -234,8 +307,10 @@ def read_delimited_table(
         raise ValueError(f"delimited source {path} lacks column(s): {', '.join(sorted(absent))}")
     names = [c for c in columns if not (fill_order and c == order_column)]
     parsed = landed_data_lines(lines, heads, sep, carry=("row_no",))
-    picked = fields_by_name(parsed.where(F.col("kept")), names, keep=("row_no",) if fill_order else ())
+    parsed = parsed.withColumnsRenamed({"line_no": "__line", "row_no": "__row"})
+    picked = fields_by_name(parsed.where(F.col("kept")), names, keep=("__line", "__row"))
     typed = type_text_columns(picked, {n: columns[n] for n in names})
     if fill_order:
-        typed = typed.withColumn(order_column, F.col("row_no").cast(columns[order_column]))
-    return typed.select(*[F.col(f"`{n}`") for n in columns])
+        typed = typed.withColumn(order_column, F.col("__row").cast(columns[order_column]))
+    numbers = [F.col("__line").alias(line_column)] if line_column else []
+    return typed.select(*numbers, *[F.col(f"`{n}`") for n in columns])
