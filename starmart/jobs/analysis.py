@@ -37,6 +37,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def orphan_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     """Regional fact key values with no member in their dimension, and how many rows carry them."""
     b = _build(spark, root)
+    b.prepare(("dim_grand_secteur", "dim_filiere", "dim_region", "dim_category_consommation", "dim_secteur_naf"))
     filled = E.regional_fills(b.conso_region, E.FULL)
     checks = [
         ("dim_grand_secteur", "code_grand_secteur", b.dim_grand_secteur, "code_grand_secteur"),
@@ -60,6 +61,7 @@ def orphan_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 def dim_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Dimension join keys held by two or more members, which multiply fact rows."""
     b = _build(spark, root)
+    b.prepare(("dim_departement", "dim_filiere", "dim_region", "dim_category_consommation", "dim_secteur_naf", "dim_grand_secteur"))
     checks = [
         ("dim_departement", "code_departement", b.dim_departement),
         ("dim_filiere_full", "id_filiere", b.dim_filiere),

@@ -63,19 +63,20 @@ def array_to_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_to_json_lines(spark: SparkSession, flat: DataFrame, folder: str) -> DataFrame:
-    """Write the flattened rows as text, convert that file to JSON lines, and read them back."""
-    write_csv(flat.select(*D.EXPORT_COLUMNS), f"{folder}/flat_csv")
-    text_rows = read_csv(spark, f"{folder}/flat_csv", D.FLAT_SCHEMA)
+    """Write the flattened rows as text, convert that file to JSON lines, and read them back.
+
+    Rows keep ``payload_id`` and ``record_no``, so what follows needs nothing but the hand-off.
+    """
+    write_csv(flat.select(*D.FLAT_FILE_SCHEMA.names), f"{folder}/flat_csv")
+    text_rows = read_csv(spark, f"{folder}/flat_csv", D.FLAT_FILE_SCHEMA)
     write_json_lines(D.json_handoff_rows(text_rows), f"{folder}/records_json")
-    back = read_json_lines(spark, f"{folder}/records_json", D.TEXT_RECORD_SCHEMA)
-    return back.select(*[text_or_empty(c).alias(c) for c in back.columns]).withColumnRenamed(
-        "state-province", "state_province"
-    )
+    back = read_json_lines(spark, f"{folder}/records_json", D.HANDOFF_SCHEMA).withColumnRenamed("state-province", "state_province")
+    return back.select(*D.PLACE_SCHEMA.names, *[text_or_empty(c).alias(c) for c in D.EXPORT_COLUMNS])
 
 
 def csv_to_json(spark: SparkSession, root: str) -> DataFrame:
     """Flattened directory rows through a text file into all-text JSON records, read back."""
-    return flat_to_json_lines(spark, D.flatten(_records(spark, root)), fresh_dir(spark, "directory"))
+    return flat_to_json_lines(spark, D.flatten(_records(spark, root)), fresh_dir(spark, "directory")).select(*D.EXPORT_COLUMNS)
 
 
 def store_table(
@@ -115,11 +116,12 @@ def university_directory(
     jdbc_url: str | None = None,
     jdbc_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Whole directory job: flatten responses, hand them on as JSON lines, load the table, export it."""
+    """Whole directory job: flatten responses, hand them on as JSON lines, load the table from those, export it.
+
+    Responses are parsed once; every later step reads the files of the one before.
+    """
     folder = fresh_dir(spark, "directory")
-    flat = D.flatten(_records(spark, root))
-    flat_to_json_lines(spark, flat, folder)
-    table = D.table_rows(flat)
+    table = D.table_rows(flat_to_json_lines(spark, D.flatten(_records(spark, root)), folder))
     stored = store_table(spark, table, folder, jdbc_url, jdbc_properties)
     return export_table(spark, stored, folder)
 

@@ -22,7 +22,7 @@ from starmart.functions.text import zero_pad as zero_pad_column
 from starmart.operators.columns import drop_columns as drop_named_columns
 from starmart.operators.keys import first_seen_members
 from starmart.plans import energy as E
-from starmart.session import fresh_dir, run_id
+from starmart.session import fresh_dir
 from starmart.sources.delimited import read_csv, write_csv
 from starmart.sources.publish import current_manifest
 from starmart.sources.publish import publish_tables as publish
@@ -263,16 +263,19 @@ def build_and_publish(
     ``out_root``; returns the manifest and each table's schema.
 
     Every source of the profile is read by its declared columns and written as a staged table first,
-    so an unreadable row in any of them fails the job; all else is built from the staged tables.
+    so an unreadable row in any of them fails the job; all else is built from the staged tables. They and
+    the other tables on the way are removed at the end: only published tables and manifests stay.
     """
     build = E.EnergyStar(spark, root, profile, source_format=source_format)
-    build.check_sources()
-    build.stage_all(f"{out_root.rstrip('/')}/{profile}/_staged/run={run_id()}")
-    tables = build.tables()
-    schemas = {name: df.schema for name, df in tables.items()}
-    manifest = publish(spark, tables, out_root, profile)
-    manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
-    return manifest, schemas
+    try:
+        build.check_sources()
+        build.stage_all()
+        tables = build.tables()
+        schemas = {name: df.schema for name, df in tables.items()}
+        manifest = publish(spark, tables, out_root, profile)
+        return spark.createDataFrame(manifest.collect(), manifest.schema), schemas
+    finally:
+        build.close()
 
 
 def run_profile(spark: SparkSession, root: str, out_root: str, profile: str, source_format: str = "parquet") -> DataFrame:
@@ -280,8 +283,7 @@ def run_profile(spark: SparkSession, root: str, out_root: str, profile: str, sou
     manifest, schemas = build_and_publish(spark, root, out_root, profile, source_format)
     if profile == "compact":
         check_readback(readback(spark, out_root, schemas), manifest)
-    names = FULL_TABLES if profile == "full" else COMPACT_TABLES
-    return audit(spark, out_root, profile, names, schemas)
+    return audit(spark, out_root, profile, FULL_TABLES if profile == "full" else COMPACT_TABLES)
 
 
 def readback(spark: SparkSession, out_root: str, schemas: dict[str, T.StructType]) -> DataFrame:
@@ -326,11 +328,16 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     return manifest
 
 
+def audit_compact(spark: SparkSession, out_root: str) -> DataFrame:
+    """Audit the compact set that an earlier run published under ``out_root``, without building anything."""
+    return audit(spark, out_root, "compact", COMPACT_TABLES + ("fact_prod_gaz",))
+
+
 def table_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit a published compact set against its twelve names plus the full-only biomethane fact."""
     out_root = fresh_dir(spark, "audit")
-    _, schemas = build_and_publish(spark, root, out_root, "compact")
-    return audit(spark, out_root, "compact", COMPACT_TABLES + ("fact_prod_gaz",), schemas)
+    build_and_publish(spark, root, out_root, "compact")
+    return audit_compact(spark, out_root)
 
 
 def csv_readback(spark: SparkSession, root: str) -> DataFrame:

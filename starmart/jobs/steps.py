@@ -82,7 +82,7 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     """
     b = _build(spark, root)
     lines = b.conso_dept.select("row_no", "annee", "operateur", "code_departement", "id_filiere", "consototale")
-    operators, departments, energy_types = b.dim_operateur, b.dim_departement, b.dim_filiere
+    operators, departments, energy_types = b.dimensions("dim_operateur", "dim_departement", "dim_filiere")
     f = lookup(lines, operators, ["operateur"], ["operateur_id"])
     f = lookup(
         f, departments, ["code_departement"], ["libelle_departement", "code_region"]

@@ -25,6 +25,20 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in columns]).distinct()
 
 
+def members_by_set(df: DataFrame, sets: Sequence[Sequence[str]], order: str) -> tuple[DataFrame, dict[tuple[str, ...], int]]:
+    """Distinct members of several column sets of ``df`` from one scan and one shuffle.
+
+    Returns a frame with the columns of all sets, ``order`` (the smallest one at which a member occurs)
+    and ``member_set``, beside the number that ``member_set`` has for each set. NULL is a value.
+    """
+    columns = list(dict.fromkeys(c for columns in sets for c in columns))
+    named = [F.col(f"`{c}`") for c in columns]
+    # The grouping id has a bit for every column, set where the column isn't part of the row's set.
+    numbers = {tuple(s): int("".join("01"[c not in s] for c in columns), 2) for s in sets}
+    grouped = df.groupingSets([[F.col(f"`{c}`") for c in s] for s in sets], *named)
+    return grouped.agg(F.min(order).alias(order), F.grouping_id(*named).alias("member_set")), numbers
+
+
 def conform_keys(frames: Sequence[DataFrame]) -> DataFrame:
     """Set union of key lists with equal column names (a full outer natural join of distinct lists)."""
     out = frames[0]

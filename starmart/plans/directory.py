@@ -33,9 +33,11 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# The same six keys with every value as text, as in the JSON-lines hand-off file.
-TEXT_RECORD_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in RECORD_SCHEMA.fields])
 FLAT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+# The hand-off between the steps: where each record comes from, and the six keys with every value as text.
+PLACE_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType()), T.StructField("record_no", T.IntegerType())])
+FLAT_FILE_SCHEMA = T.StructType([*PLACE_SCHEMA.fields, *FLAT_SCHEMA.fields])
+HANDOFF_SCHEMA = T.StructType([*PLACE_SCHEMA.fields, *[T.StructField(f.name, T.StringType()) for f in RECORD_SCHEMA.fields]])
 
 # Column types of the SQL table (id is the serial key).
 SQL_COLUMN_TYPES = (
@@ -116,7 +118,8 @@ def export_rows(table: DataFrame) -> DataFrame:
 
 
 def json_handoff_rows(flat_text: DataFrame) -> DataFrame:
-    """Flattened text rows as all-text records with the service's key names ('state-province')."""
+    """Flattened text rows as all-text records with the service's key names ('state-province') and their place."""
     return flat_text.select(
+        *PLACE_SCHEMA.names,
         *[text_or_empty(c).alias("state-province" if c == "state_province" else c) for c in EXPORT_COLUMNS]
     )

@@ -22,6 +22,7 @@ never shuffled for a dimension lookup while it is small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -35,8 +36,8 @@ from starmart.functions.text import coerce_int_lenient, coerce_int_strict, map_c
 from starmart.operators.aggregates import group_stats
 from starmart.operators.columns import clean_cells, drop_columns, fill_nulls, rename_columns, replace_values
 from starmart.operators.joins import fan_out, lookup_join
-from starmart.operators.keys import add_unknown_member, conform_keys, distinct_rows, first_seen_members
-from starmart.session import fresh_dir
+from starmart.operators.keys import add_unknown_member, conform_keys, distinct_rows, first_seen_members, members_by_set
+from starmart.session import Workspace
 from starmart.sources.delimited import read_delimited_table
 from starmart.sources.tables import read_declared
 
@@ -291,6 +292,20 @@ DIMENSION_NAMES: tuple[str, ...] = (
 )
 
 
+# What each dimension takes from which staged source: the columns of its members.
+DIMENSION_MEMBERS: dict[str, dict[str, tuple[str, ...]]] = {
+    "dim_annee": {"conso_region": ("annee",), "conso_dept": ("annee",), "prod_elec_dept": ("annee",)},
+    "dim_operateur": {"conso_region": ("operateur",), "conso_dept": ("operateur",)},
+    "dim_domaine_tension": {"prod_elec_region": ("domaine_de_tension",)},
+    "dim_category_consommation": {"conso_region": ("code_categorie_consommation", "libelle_categorie_consommation")},
+    "dim_secteur_naf": {"conso_region": ("code_naf", "libelle_secteur_naf2")},
+    "dim_grand_secteur": {"conso_region": ("code_grand_secteur", "libelle_grand_secteur")},
+    "dim_filiere": {"conso_dept": ("id_filiere", "filiere")},
+    "dim_departement": {"conso_dept": ("code_departement", "libelle_departement", "code_region")},
+    "dim_region": {"conso_dept": ("code_region", "libelle_region")},
+}
+
+
 # ---------------------------------------------------------------------------------------------
 # Staging: one function per source, raw (declared columns) -> staged
 
@@ -546,7 +561,8 @@ class EnergyStar:
 
     Dimensions (and the yearly gas table) are used several times, so each is written once to a
     folder of this build alone and read back; nothing is cached in the session, and the next build
-    sees whatever has arrived since. With ``store`` off they stay lazy, for a build that returns one.
+    sees whatever has arrived since. A source is read once for the members of all its dimensions
+    (:meth:`prepare`). With ``store`` off they stay lazy, for a build that returns one.
     """
 
     def __init__(
@@ -563,14 +579,19 @@ class EnergyStar:
         self.source_format = source_format
         self.profile = PROFILES[profile] if isinstance(profile, str) else profile
         self.store = store
-        self._folder = fresh_dir(spark, "dimensions") if store else None
+        self._work = Workspace(spark, "dimensions") if store else None
+        self._members: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
+        self._delimited: dict[str, DataFrame] = {}
 
     # -- sources -------------------------------------------------------------------------
     def raw(self, name: str, strip_names: bool = False) -> DataFrame:
         """Source ``name`` by its declared columns: ``<root>/<name>.parquet`` or, with
         ``source_format='csv'``, the ``;``-separated file or folder ``<root>/<name>.csv``."""
         if self.source_format == "csv":
-            return read_delimited_table(self.spark, f"{self.root.rstrip('/')}/{name}.csv", SOURCES[name])
+            if name not in self._delimited:
+                work = self._work.part(f"lines_{name}") if self._work else None
+                self._delimited[name] = read_delimited_table(self.spark, f"{self.root.rstrip('/')}/{name}.csv", SOURCES[name], work=work)
+            return self._delimited[name]
         return read_declared(self.spark, self.root, name, SOURCES[name], strip_names=strip_names)
 
     def check_sources(self) -> None:
@@ -616,71 +637,68 @@ class EnergyStar:
         "biomethane_sites": "biomethane",
     }
 
-    def stage_all(self, folder: str, parallelism: int = 4) -> dict[str, str]:
-        """Write every staged source of the profile as Parquet under ``folder`` and build the rest
-        of the profile from those staged tables; returns source name -> staged location.
+    def stage_all(self, parallelism: int = 4) -> None:
+        """Write every staged source of the profile as Parquet and build the rest of the profile from
+        those staged tables, which stay until :meth:`close`.
 
         Cleaning then runs once per source rather than once per dimension or fact, and the
         staged tables are a recovery point: losing executors later never re-reads the raw files.
         """
-        names = [n for n in self.profile.sources]
-
-        def write(name: str) -> tuple[str, str]:
-            location = f"{folder}/{name}"
-            getattr(self, self.STAGED[name]).write.mode("errorifexists").parquet(location)
-            return name, location
-
-        for name in names:
-            getattr(self, self.STAGED[name])
+        staged = {name: getattr(self, self.STAGED[name]) for name in self.profile.sources}
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            locations = dict(pool.map(write, names))
-        for name, location in locations.items():
-            self.__dict__[self.STAGED[name]] = self.spark.read.parquet(location)
-        return locations
+            kept = pool.map(lambda name: self._work.keep(staged[name], f"staged_{name}"), staged)
+            self.__dict__.update({self.STAGED[name]: df for name, df in zip(staged, kept)})
+
+    def close(self) -> None:
+        """Remove what this build wrote for itself; none of its tables can be read afterwards."""
+        if self._work:
+            self._work.close()
 
     # -- dimensions ----------------------------------------------------------------------
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` written once in this build's own folder and read back, or as it is without ``store``."""
-        if not self.store:
-            return df
-        df.write.parquet(f"{self._folder}/{name}")
-        return self.spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+        return self._work.keep(df, name) if self.store else df
+
+    def _sources_of(self, dimension: str) -> list[DataFrame]:
+        """What ``dimension`` is built from: the members gathered by :meth:`prepare`, or else the staged sources."""
+        sources = DIMENSION_MEMBERS[dimension].items()
+        return [self._members.get(source) if source in self._members else getattr(self, source[0]) for source in sources]
 
     @cached_property
     def dim_annee(self) -> DataFrame:
-        return self._keep(dim_annee(self.conso_region, self.conso_dept, self.prod_elec_dept), "dim_annee")
+        return self._keep(dim_annee(*self._sources_of("dim_annee")), "dim_annee")
 
     @cached_property
     def dim_operateur(self) -> DataFrame:
-        return self._keep(dim_operateur(self.conso_region, self.conso_dept), "dim_operateur")
+        return self._keep(dim_operateur(*self._sources_of("dim_operateur")), "dim_operateur")
 
     @cached_property
     def dim_domaine_tension(self) -> DataFrame:
-        return self._keep(dim_domaine_tension(self.prod_elec_region, self.profile), "dim_domaine_tension")
+        return self._keep(dim_domaine_tension(*self._sources_of("dim_domaine_tension"), self.profile), "dim_domaine_tension")
 
     @cached_property
     def dim_category_consommation(self) -> DataFrame:
-        return self._keep(dim_category_consommation(self.conso_region), "dim_category_consommation")
+        return self._keep(dim_category_consommation(*self._sources_of("dim_category_consommation")), "dim_category_consommation")
 
     @cached_property
     def dim_secteur_naf(self) -> DataFrame:
-        return self._keep(dim_secteur_naf(self.conso_region), "dim_secteur_naf")
+        return self._keep(dim_secteur_naf(*self._sources_of("dim_secteur_naf")), "dim_secteur_naf")
 
     @cached_property
     def dim_grand_secteur(self) -> DataFrame:
-        return self._keep(dim_grand_secteur(self.conso_region), "dim_grand_secteur")
+        return self._keep(dim_grand_secteur(*self._sources_of("dim_grand_secteur")), "dim_grand_secteur")
 
     @cached_property
     def dim_filiere(self) -> DataFrame:
-        return self._keep(dim_filiere(self.conso_dept, self.profile), "dim_filiere")
+        return self._keep(dim_filiere(*self._sources_of("dim_filiere"), self.profile), "dim_filiere")
 
     @cached_property
     def dim_departement(self) -> DataFrame:
-        return self._keep(dim_departement(self.conso_dept), "dim_departement")
+        return self._keep(dim_departement(*self._sources_of("dim_departement")), "dim_departement")
 
     @cached_property
     def dim_region(self) -> DataFrame:
-        return self._keep(dim_region(self.conso_dept), "dim_region")
+        return self._keep(dim_region(*self._sources_of("dim_region")), "dim_region")
 
     @cached_property
     def gas_yearly(self) -> DataFrame:
@@ -688,18 +706,13 @@ class EnergyStar:
 
     # -- facts ---------------------------------------------------------------------------
     def fact_conso_dept(self) -> DataFrame:
-        dims = (self.dim_operateur, self.dim_departement, self.dim_filiere)
+        dims = self.dimensions("dim_operateur", "dim_departement", "dim_filiere")
         return fact_conso_dept(self.conso_dept, *dims, self.profile)
 
     def fact_conso_region(self) -> DataFrame:
         build = fact_conso_region if self.profile.name == "full" else fact_conso_region_keys
-        dims = (
-            self.dim_operateur,
-            self.dim_grand_secteur,
-            self.dim_filiere,
-            self.dim_region,
-            self.dim_category_consommation,
-            self.dim_secteur_naf,
+        dims = self.dimensions(
+            "dim_operateur", "dim_grand_secteur", "dim_filiere", "dim_region", "dim_category_consommation", "dim_secteur_naf"
         )
         return build(self.conso_region, *dims)
 
@@ -714,19 +727,38 @@ class EnergyStar:
     def fact_prod_gaz(self) -> DataFrame:
         return fact_prod_gaz(self.biomethane)
 
-    def prepare(self, parallelism: int = 4) -> None:
-        """Build and size every dimension of the profile, several Spark jobs at a time."""
-        names = list(DIMENSION_NAMES) + (["gas_yearly"] if self.profile.name == "compact" else [])
-        for source in ("conso_region", "conso_dept", "prod_elec_dept", "prod_elec_region", "gas_month_dept"):
-            getattr(self, source)
+    def dimensions(self, *names: str) -> list[DataFrame]:
+        """The named dimensions, in that order."""
+        if self.store:
+            self.prepare(names)
+        return [getattr(self, name) for name in names]
+
+    def prepare(self, names: Sequence[str] = DIMENSION_NAMES, parallelism: int = 4) -> None:
+        """Build the named dimensions that are not built yet, several Spark jobs at a time.
+
+        Each source is read once: a single grouping gives the members of all its dimensions.
+        """
+        names = [name for name in names if name not in self.__dict__]
+        wanted: dict[str, list[tuple[str, ...]]] = {}
+        for name in names:
+            for source, columns in DIMENSION_MEMBERS[name].items():
+                if (source, columns) not in self._members:
+                    wanted.setdefault(source, []).append(columns)
+        staged = {source: getattr(self, source) for source in wanted}
+
+        def gather(source: str) -> None:
+            found, numbers = members_by_set(staged[source], wanted[source], "row_no")
+            kept = self._work.keep(found, f"members_{source}_{len(self._members)}")
+            for columns, number in numbers.items():
+                self._members[source, columns] = kept.where(F.col("member_set") == number).select(*columns, "row_no")
+
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(gather, wanted))
             list(pool.map(lambda name: getattr(self, name), names))
 
     def tables(self) -> dict[str, DataFrame]:
         """Published name -> table, dimensions first."""
-        if self.store:
-            self.prepare()
-        out = {name: getattr(self, name) for name in DIMENSION_NAMES}
+        out = dict(zip(DIMENSION_NAMES, self.dimensions(*DIMENSION_NAMES)))
         if self.profile.name == "full":
             out.update(
                 fact_conso_dept=self.fact_conso_dept(),

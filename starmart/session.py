@@ -45,11 +45,15 @@ class Workspace:
     Only what this object wrote is ever removed: a name it did not write is refused.
     """
 
-    def __init__(self, spark: SparkSession, job: str) -> None:
+    def __init__(self, spark: SparkSession, job: str, path: str | None = None) -> None:
         self.spark = spark
-        self.path = fresh_dir(spark, job)
+        self.path = path or fresh_dir(spark, job)
         self._written: set[str] = set()
 
+    def part(self, name: str) -> Workspace:
+        """A workspace of its own inside this one, and removed with it."""
+        return Workspace(self.spark, name, self.location(name))
+
     def location(self, name: str) -> str:
         """Where the table ``name`` is to be written by the caller; it then belongs to this workspace."""
         if name in self._written:

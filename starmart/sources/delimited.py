@@ -229,7 +229,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(*_lines_and_blocks(Workspace(spark, "delimited"), path)).select("file_name", "line_no", "row_no", _ended("line").alias("line"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, work: Workspace | None = None) -> DataFrame:
     """Like :func:`read_lines`, but a line break inside a quoted cell doesn't end the ``line``.
 
     ``line_no`` and ``row_no`` are those of the line on which a record starts; line breaks inside it are
@@ -237,8 +237,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     starts inside a cell follows from how many quotes come before it. Each block counts its own, and a
     prefix sum over the blocks tells each one how it starts. Only blocks where cells run over a line end
     are put in order; all other lines are records already. A file whose last cell is never closed fails.
+    The lines are kept in ``work``, or in a workspace of their own.
     """
-    work = Workspace(spark, "delimited")
+    work = work or Workspace(spark, "delimited")
     lines, blocks = _lines_and_blocks(work, path)
     unclosed = blocks.where("ends_file and ends_inside = 1").select("file_name").first()
     if unclosed:
@@ -282,6 +283,7 @@ def read_delimited_table(
     sep: str = ";",
     order_column: str | None = "row_no",
     line_column: str | None = None,
+    work: Workspace | None = None,
 ) -> DataFrame:
     """Read delimited files with a header into the declared ``columns``, found by header name.
 
@@ -295,7 +297,7 @@ def read_delimited_table(
     of its file on which each record starts, as the first column. Fails up front, naming them, when a
     declared column is missing from any file's header.
     """
-    lines = read_records(spark, path)
+    lines = read_records(spark, path, work)
     heads = landed_headers(lines, sep)
     lacking = heads.select(
         *[F.sum(F.when(~F.array_contains("header", n), 1).otherwise(0)).alias(n) for n in columns]

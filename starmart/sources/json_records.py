@@ -19,13 +19,16 @@ def explode_records(
     """One row per element of the JSON array in ``body``, parsed with the declared ``record`` schema.
 
     ``position`` is the element's 0-based place in its array. Missing keys and JSON null give
-    NULL, extra keys are ignored, and layout (indentation, key order, escapes) never matters. A
-    NULL body has no records; one that is no complete array fails the job, naming its ``keep`` columns.
+    NULL, extra keys are ignored, and layout (indentation, key order, escapes) never matters. An
+    element that is no object gives no record and leaves the others as they are: such an array is
+    cut into elements first, and each is parsed alone. A NULL body has no records; one that is no
+    complete array fails the job, naming its ``keep`` columns.
     """
     damaged = F.raise_error(F.concat(F.lit("not a complete JSON array: "), F.to_json(F.struct(*keep)))).cast(T.ArrayType(record))
-    records = F.coalesce(F.from_json(F.col(body), T.ArrayType(record)), F.when(F.col(body).isNotNull(), damaged))
+    alone = F.transform(F.from_json(F.col(body), T.ArrayType(T.StringType())), lambda x: F.when(x.startswith("{"), F.from_json(x, record)))
+    records = F.coalesce(F.from_json(F.col(body), T.ArrayType(record)), alone, F.when(F.col(body).isNotNull(), damaged))
     parsed = df.select(*[F.col(k) for k in keep], records.alias("__records"))
-    exploded = parsed.select(*[F.col(k) for k in keep], F.posexplode("__records").alias(position, "__r"))
+    exploded = parsed.select(*[F.col(k) for k in keep], F.posexplode("__records").alias(position, "__r")).where("__r is not null")
     return exploded.select(
         *[F.col(k) for k in keep],
         F.col(position).cast("int").alias(position),

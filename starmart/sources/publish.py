@@ -3,7 +3,7 @@
 Layout under ``<root>/<profile>/``::
 
     <table_name>/run=<run>/part-*.csv     one folder per table and run, comma-separated, header
-    _manifest/run=<run>/part-*.json       table_name, n_rows and location of every table of a run
+    _manifest/run=<run>/part-*.json       table_name, n_rows, location and columns of every table of a run
 
 Row counts are observed while each table is written, with no second pass over it. A row whose
 every value is NULL in a one-column table is an empty line, which CSV readers skip; the
@@ -19,6 +19,7 @@ runs is left to the storage's retention policy.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -37,6 +38,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("n_rows", T.LongType()),
         T.StructField("location", T.StringType()),
         T.StructField("blank_lines", T.LongType()),
+        T.StructField("columns", T.StringType()),
     ]
 )
 
@@ -74,7 +76,7 @@ def publish_tables(
     run = run or run_id()
     base = profile_root(root, profile)
 
-    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int, str, int]:
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int, str, int, str]:
         name, df = item
         location = f"{base}/{name}/run={run}"
         seen = Observation(f"written_{name}_{run}")
@@ -86,7 +88,7 @@ def publish_tables(
         )
         write_csv(observed, location)
         n_rows, all_null_rows = seen.get["n_rows"], seen.get["all_null"]
-        return name, n_rows, location, all_null_rows if len(df.columns) == 1 else 0
+        return name, n_rows, location, all_null_rows if len(df.columns) == 1 else 0, df.schema.json()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(write_one, tables.items()))
@@ -116,23 +118,22 @@ def table_audit(
     root: str,
     profile: str,
     expected: Sequence[str],
-    schemas: Mapping[str, T.StructType],
     *,
     parallelism: int = 4,
 ) -> DataFrame:
     """One row per expected name: present when the current manifest lists it and it reads back.
 
-    ``n_rows`` is its row count, checked against a full read of its files (NULL when absent). ``schemas`` gives each
-    table's declared columns for the read; a table without a declared schema counts as absent.
+    ``n_rows`` is its row count, checked against a full read of its files (NULL when absent). The
+    manifest holds the columns that files are read with, so any published root can be audited at any time.
     """
     listed = {r["table_name"]: r for r in current_manifest(spark, root, profile).collect()}
 
     def check(name: str) -> tuple[str, bool, int | None]:
         entry = listed.get(name)
-        if entry is None or name not in schemas:
+        if entry is None:
             return name, False, None
         try:
-            read = _count_written(spark, entry["location"], schemas[name]) + (entry["blank_lines"] or 0)
+            read = _count_written(spark, entry["location"], T.StructType.fromJson(json.loads(entry["columns"]))) + (entry["blank_lines"] or 0)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise

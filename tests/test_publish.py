@@ -34,7 +34,7 @@ def test_publish_twice_same_manifest_and_stale_tables_dropped(spark, sf001, tmp_
     assert first == second and len(first) == 13
     fewer = {k: v for k, v in tables.items() if k != "fact_prod_gaz"}
     publish_tables(spark, fewer, root, "full")
-    audit = {r.table_name: (r.present, r.n_rows) for r in table_audit(spark, root, "full", list(tables), {k: v.schema for k, v in tables.items()}).collect()}
+    audit = {r.table_name: (r.present, r.n_rows) for r in table_audit(spark, root, "full", list(tables)).collect()}
     assert audit["fact_prod_gaz"] == (False, None)
     assert audit["dim_annee"] == (True, tables["dim_annee"].count())
     assert current_manifest(spark, root, "full").count() == 12
