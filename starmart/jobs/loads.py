@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import energy as E
 from starmart.plans import yearly_load
-from starmart.session import fresh_dir
+from starmart.session import Workspace, fresh_dir, work_dir
 
 #: For each full-profile fact, the dimensions it looks up and the key of each.
 STRICT_LOOKUPS: dict[str, dict[str, str]] = {
@@ -33,15 +34,28 @@ STRICT_LOOKUPS: dict[str, dict[str, str]] = {
 }
 
 
-def energy_star_yearly_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load both consumption extracts by year, with lasting operator ids; returns all figures."""
-    folder = fresh_dir(spark, "yearly_load")
+def load_years_in_turn(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Load every year of both consumption extracts into ``warehouse``, one after another, rows without a year last.
+
+    The warehouse may hold earlier loads: operators keep the ids they have there, each year replaces only its
+    own figures, and a run that stopped half-way is simply started again. Returns all figures loaded so far.
+    """
+    work = Workspace(spark, "yearly_load")
     build = E.EnergyStar(spark, root, "full", store=False)
-    figures = yearly_load.yearly_figures(build.conso_region, build.conso_dept)
-    figures.write.parquet(f"{folder}/delivered")
-    figures = spark.read.schema(figures.schema).parquet(f"{folder}/delivered")
-    yearly_load.load_years(spark, figures, f"{folder}/warehouse")
-    return yearly_load.loaded_figures(spark, f"{folder}/warehouse")
+    figures = work.keep(yearly_load.yearly_figures(build.conso_region, build.conso_dept), "delivered")
+    for year in figures.select("annee").distinct().orderBy(F.asc_nulls_last("annee")).collect():
+        yearly_load.load_years(spark, figures.where(F.col("annee").eqNullSafe(F.lit(year.annee))), warehouse)
+    work.close()
+    return yearly_load.loaded_figures(spark, warehouse)
+
+
+def energy_star_yearly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load both consumption extracts year by year into the lasting warehouse of the folder ``root``.
+
+    It lies under the shared work folder, and the next run over the same folder goes on from it.
+    """
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return load_years_in_turn(spark, root, f"{work_dir(spark)}/warehouse/{name}")
 
 
 def load_strict_facts(spark: SparkSession, build: E.EnergyStar, folder: str) -> DataFrame:

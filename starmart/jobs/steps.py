@@ -7,7 +7,7 @@ can be inspected and tested apart from the rest of the build, at the same scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import cast_to_string as cast_to_string_column
@@ -17,7 +17,7 @@ from starmart.operators.columns import select_columns as select_named
 from starmart.operators.joins import lookup_join as lookup
 from starmart.operators.keys import add_unknown_member as add_member
 from starmart.operators.keys import distinct_rows as distinct_of
-from starmart.operators.keys import serial_ids
+from starmart.operators.keys import number_rows
 from starmart.plans import energy as E
 from starmart.sources.tables import read_declared
 
@@ -126,29 +126,14 @@ def group_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Line numbers of the second source are shifted past every line number of the first, so
-# one numbering pass puts all regional lines before all department lines.
-SOURCE_SHIFT = 1 << 62
-
-
 def serial_id(spark: SparkSession, root: str) -> DataFrame:
     """A register of every delivered consumption line with a gap-free 1-based id: regional lines
     first in line order, then the department lines appended with ids continuing past the
     register's largest id. Copies of a re-delivered line each get their own id.
-
-    Both sources are numbered in one pass with no driver round trip: the order key is the line
-    number, shifted for department lines, and copies of a line are numbered within it.
     """
-    regional = read_declared(spark, root, "conso_region", {"row_no": "bigint"}).select(
-        F.lit("region").alias("source"), "row_no", F.col("row_no").alias("__order")
-    )
-    department = read_declared(spark, root, "conso_dept", {"row_no": "bigint"}).select(
-        F.lit("department").alias("source"), "row_no", (F.col("row_no") + F.lit(SOURCE_SHIFT)).alias("__order")
-    )
-    lines = regional.unionByName(department)
-    copy = F.row_number().over(Window.partitionBy("__order").orderBy("__order")) - 1
-    numbered = serial_ids(lines.withColumn("__copy", copy), "__order", "__copy", "id", start=1)
-    return numbered.select("source", "row_no", "id")
+    sources = (("region", "conso_region"), ("department", "conso_dept"))
+    lines = [read_declared(spark, root, table, {"row_no": "bigint"}).select(F.lit(i).alias("rank"), F.lit(name).alias("source"), "row_no") for i, (name, table) in enumerate(sources)]
+    return number_rows(lines[0].unionByName(lines[1]), ["rank", "row_no"], "id").select("source", "row_no", "id")
 
 
 def add_unknown_member(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.joins import lookup_join
+from starmart.session import Workspace
 
 # Rows of the numbering order that share one block: one block holds at most this many members.
 DEFAULT_BLOCK_WIDTH = 1 << 16
@@ -183,6 +184,29 @@ def serial_ids(
     return out.withColumn(id_col, (F.col("__off") + F.col(position) + F.lit(start)).cast("long")).drop("__off")
 
 
+def partition_offsets(placed: DataFrame) -> DataFrame:
+    """``part``, ``first`` (its smallest ``place``) and ``before`` (rows in earlier parts), one row per partition."""
+    sizes = placed.groupBy(F.shiftright("place", 33).alias("part")).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("part", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], id_col: str, *, start: int = 1, work: Workspace | None = None) -> DataFrame:
+    """Gap-free ids ``start, start+1, ...`` for all rows in the order of the columns ``order``.
+
+    Rows are dealt out by ranges of that order, sorted inside each, and written with their place (in
+    ``work``, or a workspace of their own). A row's id is its place in its partition plus the number of rows
+    in the partitions before, so the lookup has one row per partition. Rows equal in ``order`` share their
+    ids out in any way.
+    """
+    columns = [F.col(f"`{c}`") for c in order]
+    ranged = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    # The upper bits of this number are the partition's, the lower ones count its rows.
+    placed = (work or Workspace(df.sparkSession, "numbered")).keep(ranged.withColumn("place", F.monotonically_increasing_id()), "rows")
+    numbered = lookup_join(placed.withColumn("part", F.shiftright("place", 33)), partition_offsets(placed), ["part"], ["first", "before"], null_safe=False)
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("before") + F.col("place") - F.col("first") + F.lit(start)).cast("long").alias(id_col))
+
+
 def add_unknown_member(dim: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Append one sentinel row (UNION ALL), typed like the dimension's columns."""
     types = {f.name: f.dataType for f in dim.schema.fields}

@@ -39,6 +39,12 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 
 
+def remove_written(spark: SparkSession, location: str) -> None:
+    """Remove a table that the calling run wrote itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Workspace:
     """The tables that one run writes for itself, in a new folder under the shared work folder.
 
@@ -71,7 +77,7 @@ class Workspace:
         """Remove tables that no frame in use reads any more."""
         for name in names:
             self._written.remove(name)
-            self._remove(f"{self.path}/{name}")
+            remove_written(self.spark, f"{self.path}/{name}")
 
     def close(self) -> None:
         """Remove all tables left, and the folder once it is empty."""
@@ -80,7 +86,3 @@ class Workspace:
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if files.exists(path) and not files.listStatus(path):
             files.delete(path, False)
-
-    def _remove(self, location: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

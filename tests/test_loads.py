@@ -50,3 +50,12 @@ def test_strict_facts(spark, name, sf01, odd, tmp_path):
         assert row.n_rows == (rows if row.published else None)
     refused = spark.read.parquet(f"{tmp_path}/refusals")
     assert refused.count() == sum(r.doubled_keys for r in report)
+
+
+def test_a_warehouse_outlives_its_run(spark, sf001, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    first = loads.load_years_in_turn(spark, sf001, warehouse).collect()
+    years = {r.annee for r in first}
+    assert len(yearly_load.loads(spark, warehouse)) == len(years)
+    assert_same_rows(loads.load_years_in_turn(spark, sf001, warehouse).collect(), first, "the same years again")
+    assert len({r.figures for r in yearly_load.loads(spark, warehouse)}) == len(years)  # a load for every year

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import keys
 from starmart.operators import (
     MissingColumnsError,
     add_unknown_member,
@@ -175,3 +176,13 @@ def test_line_register_ids_continue_across_sources(spark, tmp_path, monkeypatch,
     expected = [("region", r, i + 1) for i, r in enumerate(sorted(regional))]
     expected += [("department", r, len(regional) + i + 1) for i, r in enumerate(sorted(department))]
     assert got == sorted(expected)
+
+
+def test_rows_are_numbered_with_one_offset_per_partition(spark):
+    rows = spark.range(5000).selectExpr("id % 7 AS a", "(id * 37) % 1000 AS b")
+    numbered = keys.number_rows(rows, ["a", "b"], "n", start=10)
+    got = numbered.orderBy("n").collect()
+    assert [r.n for r in got] == list(range(10, 5010)) and [(r.a, r.b) for r in got] == sorted((r.a, r.b) for r in got)
+    placed = spark.range(0, 5000, 1, 6).selectExpr("monotonically_increasing_id() AS place")
+    assert [tuple(r)[::2] for r in keys.partition_offsets(placed).orderBy("part").collect()] == [(0, 0), (1, 833), (2, 1666), (3, 2500), (4, 3333), (5, 4166)]
+    assert keys.number_rows(rows.limit(0), ["a"], "n").count() == 0

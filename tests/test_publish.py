@@ -1,9 +1,12 @@
 """Publishing and auditing table sets; CSV round trips keep values."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from starmart.jobs import energy
 from starmart.plans import energy as E
+from starmart.session import work_dir
 from starmart.sources.publish import current_manifest, publish_tables, table_audit
 from tests.compare import assert_same_rows
 
@@ -54,3 +57,13 @@ def test_profile_jobs_audit_matches_queries(spark, sf001):
     assert back["fact_table_conso_energy_dept"] == (energy.fact_conso_dept_quality(spark, sf001).count(), 20)
     assert back["fact_table_conso_energy_region"][1] == 7
     assert F is not None
+
+
+def test_only_published_tables_and_manifests_stay(spark, sf001, tmp_path):
+    work = Path(work_dir(spark))
+    before = {p for p in work.rglob("part-*")}
+    energy.run_profile(spark, sf001, str(tmp_path), "compact")
+    assert {p.name for p in (tmp_path / "compact").iterdir()} == {*energy.COMPACT_TABLES, "_manifest"}
+    assert {p for p in work.rglob("part-*")} == before
+    audit = {r.table_name: r.present for r in energy.audit_compact(spark, str(tmp_path)).collect()}
+    assert audit == {**dict.fromkeys(energy.COMPACT_TABLES, True), "fact_prod_gaz": False}

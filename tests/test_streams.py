@@ -44,6 +44,8 @@ def test_landed_stream_with_restart_equals_batch(spark, odd, tmp_path):
     expected = landed.csv_typed_nulls(spark, odd).collect()
     got = landed_stream.staged_rows(spark, str(tmp_path / "out"))
     assert_same_rows(got.collect(), expected, "staged")
+    # Only the newest headers of each run are left, and nothing waits once all headers are there.
+    assert len(list((tmp_path / "out" / "headers").glob("batch=*/attempt=*"))) == 2
     quarantine = landed.malformed_line_quarantine(spark, odd).collect()
     assert_same_rows(landed_stream.quarantined_rows(spark, str(tmp_path / "out")).collect(), quarantine, "quarantine")
 
