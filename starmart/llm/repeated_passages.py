@@ -258,13 +258,14 @@ def remove_repeats(docs: DataFrame, *, least: int = LEAST, id_col: str = "doc_id
     content = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary")
     rows = kept(docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("id"), content.alias("content")), "rows")
     every = kept(rows.select("row", "content").mapInArrow(_occurrences(least), OCCURRENCES), "every")
-    met = every.groupBy("bucket").count().where("count > 1").select("bucket")
+    # Written tables on both sides let Spark split the tasks of a bucket that very many contexts share.
+    met = kept(every.groupBy("bucket").count().where("count > 1").select("bucket"), "met")
     places = kept(every.join(met, "bucket"), "places")
-    work.drop("every")
+    work.drop("every", "met")
 
     example = [F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.min("shift").alias("shift"), F.min("length").alias("length")]
     entries = kept(places.groupBy(*ENTRY).agg(F.count("*").alias("copies"), *example), "entries")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("entries")).where("entries > 1")
+    shared = kept(entries.groupBy("bucket").agg(F.count("*").alias("entries")).where("entries > 1"), "shared")
     sides = kept(_texts_of(rows, entries.join(shared, "bucket")).mapInArrow(_sides, "bucket bigint, one bigint, two bigint, entries bigint, after binary, before binary"), "sides")
     sorted_ = sides.where(F.col("entries") <= CROWDED).repartition("bucket").sortWithinPartitions("bucket", "after")
     scanned = sorted_.mapInArrow(_repeated_parts(least), "one bigint, two bigint, from int, to int")
@@ -273,7 +274,7 @@ def remove_repeats(docs: DataFrame, *, least: int = LEAST, id_col: str = "doc_id
     counted = passages.join(repeated, ["digest", "digest2"]).select("one", "two", "from", (F.col("from") + least).alias("to"))
     everywhere = entries.where("copies > 1").select("one", "two", F.lit(0).alias("from"), F.col("length").alias("to"))
     parts = kept(everywhere.unionAll(scanned).unionAll(counted), "parts")
-    work.drop("entries", "sides", "passages")
+    work.drop("entries", "shared", "sides", "passages")
 
     spans = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     covered = kept(places.join(parts, ["one", "two"]).groupBy("row").agg(F.array_sort(F.collect_list(spans)).alias("covered")), "covered")

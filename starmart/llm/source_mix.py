@@ -1,22 +1,29 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
 Each source's target is divided among its shards, and every shard is cut into blocks of equal
-length in words. A shard with claim c takes its next block while its quotient c / (2s + 1), after s
-blocks, is at least half a block: these are the highest quotients of all shards together, so the
-quotas are those of Sainte-Laguë, found without ranking the quotients in one place. The quota is then
+length in words. The number of blocks of the whole mix is fixed first. They go one by one to the shard
+with the highest quotient c / (2s + 1), where c is its claim and s the blocks it has; that is the same as
+rounding all claims after multiplying them by one factor, the one at which the quotas add up to that number.
+The factor is found by trying many at once over the table of shards, so no quotients are ranked in one place.
+Where equal quotients compete for the last blocks, a seeded number of each shard decides. The quota is then
 taken from the shard's documents, which stand in a seeded order, starting at a seeded block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import fresh_dir
+
 #: Words of a block, and of a shard: one task puts the documents of a shard in order.
 BLOCK_WORDS = 32
 SHARD_WORDS = 200_000
+#: Shards draw a number below this one.
+NUMBERS = 1 << 48
 
 
 def word_count(text: Column) -> Column:
@@ -45,6 +52,52 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
     return shared.select("source", "source_size", F.least("most", F.coalesce(F.col("shared") * F.col("weight"), F.col("most"))).alias("target"))
 
 
+@dataclass(frozen=True)
+class Apportionment:
+    """Quotas of shards: claims times ``factor``, rounded, and one block more for those that reach it by
+    ``next_factor`` and whose seeded number is below ``drawn``."""
+
+    factor: float
+    next_factor: float
+    drawn: int
+
+    def quota(self, claim: Column, most: Column, number: Column) -> Column:
+        sure = _rounded(claim, most, self.factor)
+        return sure + F.when(number < F.lit(self.drawn), F.least(F.lit(1), _rounded(claim, most, self.next_factor) - sure)).otherwise(0)
+
+
+def _rounded(claim: Column, most: Column, factor: float) -> Column:
+    return F.least(most, F.floor(claim * F.lit(factor) + 0.5))
+
+
+def _narrowed(shards: DataFrame, blocks: Callable[[float], Column], low: float, high: float, total: int, least: float) -> tuple[float, float, int]:
+    """The closest ``low`` and ``high`` with at most and more than ``total`` blocks in all, and those at ``low``."""
+    reached = 0
+    while high - low > least and reached < total:
+        marks = [low + (high - low) * i / 32 for i in range(1, 32)]
+        sums = shards.agg(*[F.coalesce(F.sum(blocks(mark)), F.lit(0)).cast("bigint") for mark in marks]).first()
+        fits = [(n, mark) for n, mark in zip(sums, marks) if n <= total]
+        high = min([mark for n, mark in zip(sums, marks) if n > total], default=high)
+        reached, low = max(fits, default=(reached, low))
+    return low, high, reached
+
+
+def apportion(shards: DataFrame) -> Apportionment:
+    """Apportion as many blocks as the claims of ``shards(claim, most, number)`` add up to, ``most`` to each at most.
+
+    Only sums over all shards reach Spark's driver.
+    """
+    total = round(shards.agg(F.sum("claim")).first()[0] or 0)
+    claim, most, number = map(F.col, ("claim", "most", "number"))
+    factor = lambda place: place / (1 - place)  # all factors from 0 on, for places from 0 to 1
+    low, high, reached = _narrowed(shards, lambda place: _rounded(claim, most, factor(place)), 0.0, 1 - 2**-40, total, 2**-46)
+    if reached == total:
+        return Apportionment(factor(low), factor(low), 0)
+    tied = shards.where(_rounded(claim, most, factor(high)) > _rounded(claim, most, factor(low)))
+    _, drawn, _ = _narrowed(tied, lambda mark: (number < F.lit(int(mark))).cast("bigint"), 0, NUMBERS, total - reached, 1)
+    return Apportionment(factor(low), factor(high), int(drawn))
+
+
 def mix_sources(
     docs: DataFrame,
     *,
@@ -67,23 +120,36 @@ def mix_sources(
     """
     kept = [c for c in docs.columns if c != into]
     col = lambda name: F.col(f"`{name}`")
-    sized = docs.select(*map(col, kept), word_count(col(text_col)).alias("__size"))
-    sizes = sized.groupBy(col(source_col).alias("source")).agg(F.sum("__size").alias("source_size"))
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "source-mix")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    sized = docs.select(*map(col, kept), word_count(col(text_col)).alias("__size"), F.xxhash64(col(id_col), F.lit(seed)).alias("__dealt"))
+    # What quotas depend on, without texts.
+    rows = stored(sized.select(col(source_col).alias("source"), "__size", "__dealt"), "rows")
+    sizes = rows.groupBy("source").agg(F.sum("__size").alias("source_size"))
     targets = source_targets(sizes, weights, share, repeats).select(
         F.col("source").alias("__source"), F.col("source_size").alias("__source_size"), F.col("target").alias("__target")
     )
-    joined = sized.join(targets, col(source_col).eqNullSafe(F.col("__source")))
+    targets = stored(targets, "targets")
+    into_shard = F.pmod(F.col("__dealt"), F.greatest(F.lit(1), F.ceil(F.col("__source_size") / SHARD_WORDS)))
 
-    shards = F.greatest(F.lit(1), F.ceil(F.col("__source_size") / SHARD_WORDS))
-    dealt = joined.withColumn("__shard", F.pmod(F.xxhash64(col(id_col), F.lit(seed)), shards))
+    words, size, end = F.col("__words"), F.col("__size"), F.col("__end")
+    blocks = F.greatest(F.lit(1), F.round(words / BLOCK_WORDS)).cast("bigint")
+    claim = F.when(words > 0, F.col("__target") / F.col("__source_size") * blocks).otherwise(0.0)
+    number = F.pmod(F.xxhash64(F.lit(seed + 3), F.col("__source"), F.col("__shard")), F.lit(NUMBERS))
+    of_source = rows.join(targets, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__shard", into_shard)
+    shards = of_source.groupBy("__source", "__source_size", "__target", "__shard").agg(F.sum("__size").alias("__words"))
+    quotas = apportion(stored(shards.select(claim.alias("claim"), (blocks * repeats).alias("most"), number.alias("number")), "shards"))
+
+    dealt = sized.join(targets, col(source_col).eqNullSafe(F.col("__source"))).withColumn("__shard", into_shard)
     shard = Window.partitionBy("__source", "__shard")
     in_order = shard.orderBy(F.xxhash64(F.lit(seed + 1), col(id_col)), col(id_col), "__size").rowsBetween(Window.unboundedPreceding, 0)
     placed = dealt.withColumn("__end", F.sum("__size").over(in_order)).withColumn("__words", F.sum("__size").over(shard))
 
-    words, size, end = F.col("__words"), F.col("__size"), F.col("__end")
-    blocks = F.greatest(F.lit(1), F.round(words / BLOCK_WORDS)).cast("bigint")
-    claim = F.when(words > 0, F.col("__target") / F.col("__source_size") * blocks).otherwise(0)
-    quoted = placed.withColumn("__blocks", blocks).withColumn("__quota", F.floor(claim + 0.5))
+    quoted = placed.withColumn("__blocks", blocks).withColumn("__quota", quotas.quota(claim, blocks * repeats, number))
     count, quota = F.col("__blocks"), F.col("__quota")
     first = F.pmod(F.xxhash64(F.lit(seed + 2), F.col("__source"), F.col("__shard")), count)
     edge = lambda block: F.floor(block * words / count)
