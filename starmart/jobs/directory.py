@@ -126,15 +126,25 @@ def university_directory(
     return export_table(spark, stored, folder)
 
 
-def keep_register(responses: DataFrame, folder: str) -> DataFrame:
-    """Current entry of every university; responses that are no complete JSON array are written to
-    ``<folder>/failed`` as they came and give no record."""
+def set_failed_aside(responses: DataFrame, folder: str) -> DataFrame:
+    """``responses`` with NULL bodies where one is no complete JSON array; those are written to
+    ``<folder>/failed`` as they came."""
     valid = is_json_array("body")
     responses.where(~valid).write.parquet(f"{folder}/failed")
     # Spark may parse records before it applies a filter, so a failed body is blanked, not filtered out.
-    return D.register(responses.withColumn("body", F.when(valid, F.col("body"))))
+    return responses.withColumn("body", F.when(valid, F.col("body")))
+
+
+def keep_register(responses: DataFrame, folder: str) -> DataFrame:
+    """Current entry of every university; failed responses are set aside (:func:`set_failed_aside`)."""
+    return D.register(set_failed_aside(responses, folder))
 
 
 def university_register(spark: SparkSession, root: str) -> DataFrame:
     """One current entry per university from all directory responses, failed ones set aside."""
     return keep_register(read_table(spark, root, "directory_responses"), fresh_dir(spark, "register"))
+
+
+def university_history(spark: SparkSession, root: str) -> DataFrame:
+    """The details of every university over time, from all directory responses."""
+    return D.history(set_failed_aside(read_table(spark, root, "directory_responses"), fresh_dir(spark, "history")))

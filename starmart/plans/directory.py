@@ -9,7 +9,7 @@ on this path: the country code 'NA' (Namibia) stays 'NA'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,22 +52,46 @@ def records(payloads: DataFrame) -> DataFrame:
     return out.withColumnRenamed("state-province", "state_province")
 
 
-def register(responses: DataFrame) -> DataFrame:
-    """One row per university, ``(alpha_two_code, name)``, with the details of its latest record.
+DETAILS = ("country", "state_province", *LIST_FIELDS)
 
-    A body is a complete array, or NULL where the response gives no records. The latest record has the greatest ``fetched_at``, then
-    ``response_id``, then place in its array. Records are combined before they are shuffled, so a
-    university that most responses list costs no more than any other.
+
+def dated_records(responses: DataFrame) -> DataFrame:
+    """Flattened records with ``fetched_at``, ``response_id`` and ``record_no``, in whose order later ones replace earlier ones.
+
+    A body is a complete array, or NULL where the response gives no records.
     """
     recs = explode_records(responses, "body", RECORD_SCHEMA, ["response_id", "fetched_at"]).withColumnRenamed("state-province", "state_province")
-    details = ["country", "state_province", *LIST_FIELDS]
-    flat = recs.select(
+    return recs.select(
         "response_id", "fetched_at", "record_no", *[text_or_empty(c).alias(c) for c in TEXT_FIELDS], *[join_array(c).alias(c) for c in LIST_FIELDS]
     )
-    latest = F.max(F.struct("fetched_at", "response_id", "record_no", *details)).alias("latest")
+
+
+def history(responses: DataFrame) -> DataFrame:
+    """One row per university and period in which its details stay the same, from ``valid_from`` until ``valid_to``.
+
+    Records of one moment are combined before they are shuffled: the last one counts. Details that come back
+    after a change start a new period, and the newest period has no end.
+    """
+    university = ("alpha_two_code", "name")
+    last = F.max_by(F.struct(*DETAILS), F.struct("response_id", "record_no")).alias("details")
+    moments = dated_records(responses).groupBy(*university, "fetched_at").agg(last)
+    in_time = Window.partitionBy(*university).orderBy("fetched_at")
+    before = F.lag("details").over(in_time)
+    changes = moments.withColumn("changed", before.isNull() | (before != F.col("details"))).where("changed")
+    periods = changes.withColumn("valid_to", F.lead("fetched_at").over(in_time))
+    return periods.select(*university, F.col("fetched_at").alias("valid_from"), "valid_to", *[f"details.{c}" for c in DETAILS])
+
+
+def register(responses: DataFrame) -> DataFrame:
+    """One row per university, ``(alpha_two_code, name)``, with the details of its latest record.
+
+    The latest record has the greatest ``fetched_at``, then ``response_id``, then place in its array. Records are combined before they are shuffled, so a
+    university that most responses list costs no more than any other.
+    """
+    latest = F.max(F.struct("fetched_at", "response_id", "record_no", *DETAILS)).alias("latest")
     seen = [F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("n_records")]
-    grouped = flat.groupBy("alpha_two_code", "name").agg(latest, *seen)
-    return grouped.select("alpha_two_code", "name", *[f"latest.{c}" for c in details], "first_seen", "last_seen", "n_records")
+    grouped = dated_records(responses).groupBy("alpha_two_code", "name").agg(latest, *seen)
+    return grouped.select("alpha_two_code", "name", *[f"latest.{c}" for c in DETAILS], "first_seen", "last_seen", "n_records")
 
 
 def with_defaults(recs: DataFrame) -> DataFrame:

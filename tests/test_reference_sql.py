@@ -5,13 +5,14 @@ import pytest
 import starmart.jobs.analysis as analysis
 import starmart.jobs.comparisons as comparisons
 import starmart.jobs.energy as energy
+import starmart.jobs.reports as reports
 import starmart.jobs.steps as steps
 from starmart.jobs import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_result
 
 
 def job(name):
-    for module in (steps, energy, analysis, comparisons):
+    for module in (steps, energy, analysis, comparisons, reports):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
