@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
+from starmart.session import Workspace
 
 LEDGER_SCHEMA = "blob_id string, rules array<string>, spans array<struct<rule: string, start: bigint, end: bigint>>"
 
@@ -89,16 +90,25 @@ def scan_unseen(versions: DataFrame, ledger_path: str, *, text_col: str = "text"
     """Scan the blobs of ``versions`` with the rules the ledger lacks for them, and record both.
 
     A blob's copies are reduced to one inside each task before anything is shuffled, so a text
-    that a third of all rows share costs no more than any other. A run that stops half-way leaves
-    the ledger as it was.
+    that a third of all rows share costs no more than any other. Where there is a ledger already,
+    addresses are compared with it first and texts of known blobs are left where they are; a run
+    without anything new moves no text at all. One that stops half-way leaves the ledger as it was.
     """
     shorten_batches()
     spark = versions.sparkSession
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    blobs = versions.select(blob_address(text).alias("blob_id"), text.alias("content")).groupBy("blob_id").agg(F.first("content").alias("content"))
+    texts = versions.select(blob_address(text).alias("blob_id"), text.alias("content"))
     known = read_ledger(spark, ledger_path).select("blob_id", F.col("rules").alias("known"))
     current = F.array(*[F.lit(rule.key) for rule in rules])
     lacking = F.array_except(current, F.coalesce("known", F.array().cast("array<string>")))
+    if not known.isEmpty():
+        addresses = texts.select("blob_id").distinct().join(known, "blob_id", "left").where(F.size(lacking) > 0).select("blob_id")
+        work = Workspace(spark, "secret-scan")
+        wanted = work.keep(addresses, "wanted")
+        if wanted.isEmpty():
+            return
+        texts = texts.join(wanted, "blob_id", "left_semi")
+    blobs = texts.groupBy("blob_id").agg(F.first("content").alias("content"))
     unseen = blobs.join(known, "blob_id", "left").select("blob_id", "content", lacking.alias("rules")).where(F.size("rules") > 0)
     scanned = unseen.select("blob_id", "rules", _scanner(rules)("content", "rules").alias("spans"))
     scanned.write.mode("append").parquet(ledger_path)

@@ -4,13 +4,15 @@ Each text becomes a 64-bit fingerprint. Two fingerprints that differ in at most
 most d // 2 bits in one of their halves, so each half gets a tree. A node of a tree splits its
 fingerprints by their Hamming distance to a vantage point; by the triangle inequality two near ones
 can only be parted when the inner one lies close to the boundary, and such fingerprints go to both
-sides. The top of the tree is fitted on a sample and deals all fingerprints out to shards, each
-shard goes on splitting by itself, and what meets in a small leaf is compared in full.
+sides. The top of the tree is fitted on a sample and deals all fingerprints out to shards. A shard that
+is still too full for one task is dealt out again by a tree of its own, over all 64 bits, until it fits; each
+shard then goes on splitting by itself, and what meets in a small leaf is compared in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,14 +22,17 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
 from starmart.llm.components import component_ids, roots_of
-from starmart.session import fresh_dir
+from starmart.session import Workspace, fresh_dir
 
 #: Fingerprints that fit the shared top of the tree, and the share of them that ends a shard.
 SAMPLED = 100_000
 SHARD_ROWS = 20_000
+#: A shard with more fingerprints than this is dealt out again.
+FULL_SHARD = 200_000
 #: Fingerprints compared with each other at once in a leaf.
 LEAF = 256
 LOW_HALF = np.uint64(0xFFFFFFFF)
+ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def fingerprint_of(text: str | None, words: int = 3) -> int:
@@ -106,13 +111,12 @@ def near_links(points: np.ndarray, mask: np.uint64, near: int, bits: int) -> Ite
 
     Yields pairs of arrays; of each leaf's links only as many as hold its groups together.
     """
-    everything = np.uint64(0xFFFFFFFFFFFFFFFF)
     waiting = [np.unique(points)]
     while waiting:
         rest = waiting.pop()
         if len(rest) > LEAF:
             # A group of near copies may agree on the whole half; then the full distance splits it.
-            tries = [(m, n, rest[len(rest) * k // 4]) for m, n in ((mask, near), (everything, bits)) for k in (1, 2, 3)]
+            tries = [(m, n, rest[len(rest) * k // 4]) for m, n in ((mask, near), (ALL_BITS, bits)) for k in (1, 2, 3)]
             for this_mask, reach, vantage in tries:
                 _, inside, outside = split(rest, vantage, this_mask, reach)
                 if max(inside.sum(), outside.sum()) < 0.9 * len(rest):
@@ -136,6 +140,40 @@ def _leaf_links(points: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.
         yield points[joined], points[roots[joined]]
 
 
+def _dealt_again(dealt: DataFrame, bits: int, work: Workspace) -> DataFrame:
+    """``dealt(bits, half, shard)`` with every shard above ``FULL_SHARD`` split up, as far as distances can part it."""
+    spark, full_before = dealt.sparkSession, None
+    for step in count():
+        sizes = dealt.groupBy("half", "shard").agg(F.count("*").alias("n")).where(F.col("n") > FULL_SHARD)
+        full = work.keep(sizes, f"full{step}")
+        state = full.agg(F.count("*"), F.max("n")).first()
+        if not state[0] or state == full_before:
+            return dealt
+        full_before = state
+        # A bounded sample of all full shards together; each gets its part of it, and one without keeps its rows.
+        within = dealt.join(full, ["half", "shard"])
+        chance = F.pmod(F.xxhash64("bits", F.lit(step)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        trees: dict[tuple[int, str], Tree] = {}
+        total = full.agg(F.sum("n")).first()[0]
+        sample = within.where(chance < SAMPLED / total).select("half", "shard", "bits").toPandas()
+        for key, rows in sample.groupby(["half", "shard"]):
+            points = np.sort(rows["bits"].to_numpy(np.int64)).view(np.uint64)
+            trees[key] = Tree(np.random.default_rng(step).permutation(points), ALL_BITS, bits, max(64, int(SHARD_ROWS * SAMPLED / total)))
+        shared = spark.sparkContext.broadcast(trees)
+
+        @F.pandas_udf("array<string>")
+        def further(halves: pd.Series, shards: pd.Series, points: pd.Series) -> pd.Series:
+            found = pd.Series([[shard] for shard in shards], dtype="object")
+            for key, rows in points.groupby([halves, shards]):
+                if key in shared.value:
+                    parts = shared.value[key].shards(rows.to_numpy(np.int64).view(np.uint64))
+                    found[rows.index] = pd.Series([[f"{key[1]}.{part}" for part in one] for one in parts], index=rows.index, dtype="object")
+            return found
+
+        split_up = within.select("bits", "half", F.explode(further("half", "shard", "bits")).alias("shard"))
+        dealt = work.keep(dealt.join(full, ["half", "shard"], "left_anti").select("bits", "half", "shard").unionAll(split_up), f"dealt{step}")
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 3, bits: int = 3) -> DataFrame:
     """One row per row of ``docs``: id, ``fingerprint`` (16 hex digits), ``component_id``, ``kept``.
 
@@ -163,11 +201,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     masks = (LOW_HALF, ~LOW_HALF)
     trees = spark.sparkContext.broadcast([Tree(np.random.default_rng(0).permutation(sample), mask, near, leaf) for mask in masks])
 
-    @F.pandas_udf("array<struct<half: int, shard: int>>")
+    @F.pandas_udf("array<struct<half: int, shard: string>>")
     def shards(points: pd.Series) -> pd.Series:
         values = points.to_numpy(np.int64).view(np.uint64)
         each = [tree.shards(values) for tree in trees.value]
-        return pd.Series([[{"half": h, "shard": s} for h, found in enumerate(halves) for s in found] for halves in zip(*each)], dtype="object")
+        return pd.Series([[{"half": h, "shard": str(s)} for h, found in enumerate(halves) for s in found] for halves in zip(*each)], dtype="object")
 
     def links(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         points = shard["bits"].to_numpy(np.int64).view(np.uint64)
@@ -176,6 +214,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         return pd.DataFrame({"a": ends[0], "b": ends[1]}, dtype="int64").drop_duplicates()
 
     dealt = distinct.select("bits", F.explode(shards("bits")).alias("to")).select("bits", "to.half", "to.shard")
+    if total > FULL_SHARD:
+        work = Workspace(spark, "simhash-shards")
+        dealt = _dealt_again(work.keep(dealt, "dealt"), bits, work)
     edges = dealt.groupBy("half", "shard").applyInPandas(links, "a bigint, b bigint")
     groups = component_ids(distinct.withColumnRenamed("bits", "node"), edges).withColumnRenamed("node", "bits")
     return rows.join(groups, "bits").select(

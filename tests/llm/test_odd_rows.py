@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from starmart.llm import embedding_dedup, language_id, line_dedup
+from starmart.llm import embedding_dedup, language_id, line_dedup, secret_scan, simhash_dedup
+from starmart.session import Workspace
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -79,3 +80,31 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0, name
         assert stage(spark, docs, "").count() <= 2 * len(rows), name
+
+
+def test_full_shards_are_dealt_out_again(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "FULL_SHARD", 150)
+    monkeypatch.setattr(simhash_dedup, "SHARD_ROWS", 50)
+    monkeypatch.setattr(simhash_dedup, "SAMPLED", 600)
+    pick = np.random.default_rng(9)
+    # Fingerprints that agree on one half nearly all, so that the first tree cannot part them.
+    points = pick.integers(0, 1 << 32, 700, np.uint64) | np.uint64(5 << 40)
+    points = np.concatenate([points, points[:200] ^ (np.uint64(1) << pick.integers(0, 64, 200, np.uint64)) ^ np.uint64(2)])
+    dealt = spark.createDataFrame([(int(p), 1, "0") for p in points.view(np.int64)], "bits bigint, half int, shard string")
+    work = Workspace(spark, "test-shards")
+    shards = simhash_dedup._dealt_again(dealt, 3, work).toPandas().groupby("shard")["bits"].apply(set)
+    assert len(shards) > 3 and max(map(len, shards)) < 900
+    near = np.argwhere(np.bitwise_count(points[:, None] ^ points[None]) <= 3)
+    signed = points.view(np.int64)
+    assert all(any({int(signed[a]), int(signed[b])} <= shard for shard in shards) for a, b in near if a < b)
+
+
+def test_a_later_scan_takes_only_what_is_new(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "token: abcdef12"), (2, "token: abcdef12"), (3, None)], "doc_id bigint, text string")
+    more = docs.unionAll(spark.createDataFrame([(4, "secret = made_up_value")], docs.schema))
+    path = f"{tmp_path}/ledger"
+    sizes = []
+    for versions in (docs, docs, more, more):
+        found = secret_scan.scan_versions(versions, path)
+        sizes.append((spark.read.parquet(path).count(), found.where("size(spans) > 0").count()))
+    assert sizes == [(2, 2), (2, 2), (3, 3), (3, 3)]
