@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.hot_keys import join_each
 from starmart.session import fresh_dir
 
 
@@ -15,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step hangs the neighbours of a node onto the smallest of them, first the larger ones and
     then the smaller ones, until each component is a star around its root. No step makes more edges
     than there are, neighbours are combined before they are shuffled, and each step is written to
-    the shared folder, so a lost executor costs one step at most. Loops and repeated edges do no
-    harm; no edges give no rows.
+    the shared folder, so a lost executor costs one step at most. A node with very many neighbours is
+    split over several tasks. Loops and repeated edges do no harm; no edges give no rows.
     """
     spark = edges.sparkSession
     path = fresh_dir(spark, "components")
@@ -26,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.unionAll(now.select(b.alias("a"), a.alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.join(least, "a").where("b > a").select(b.alias("a"), F.col("least").alias("b")).distinct()
+        larger = join_each(both, least, "a").where("b > a").select(b.alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        hung = larger.join(least, "a")
+        hung = join_each(larger, least, "a")
         smaller = hung.where("b != least").select(b.alias("a"), F.col("least").alias("b")).unionAll(least.select("a", F.col("least").alias("b")))
         smaller.distinct().write.parquet(f"{path}/{step}")
         now = spark.read.schema(smaller.schema).parquet(f"{path}/{step}")
@@ -47,7 +48,7 @@ def component_ids(groups: DataFrame, edges: DataFrame) -> DataFrame:
     """
     linked = connected_components(edges).join(groups, "node")
     smallest = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = linked.join(smallest, "root").select("node", "component_id")
+    named = join_each(linked, smallest, "root").select("node", "component_id")
     return groups.join(named, "node", "left").select("node", F.coalesce("component_id", "least_id").alias("component_id"))
 
 

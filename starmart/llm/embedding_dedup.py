@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import component_ids
+from starmart.llm.hot_keys import join_each
 from starmart.session import fresh_dir
 
 #: Bound of the vectors the codebooks are fitted on, and rows of a cell that codebooks aim at.
@@ -186,7 +187,7 @@ def _of_length(vectors: DataFrame, length: int, least_cosine: float, *, id_col:
     named = component_ids(groups.select("node", "least_id"), links.select("a", "b"))
     known = groups.select("node", "copies").join(counts, "node", "left").join(named, "node")
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return rows.select("id", "node").join(known, "node", "left").select(
+    return join_each(rows.select("id", "node"), known, "node", "left").select(
         F.col("id").alias(id_col),
         F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"),

@@ -15,6 +15,7 @@ before anything is shuffled; where it errs, a line is looked at in vain.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -235,9 +236,12 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     later = matched.where("at != head.at")
     settled = kept(similar(later.where(alike(F.col("head.size"), F.col("head.place"))).select("at", F.col("head.at").alias("earlier"))), "settled")
     open_lines = later.join(settled, "at", "left_anti")
-    others = matched.select("run", F.col("at").alias("earlier"), F.col("size").alias("other_size"), F.col("place").alias("other_place"))
+    # Lines that may be alike are of one class of lengths or of neighbouring ones, so a run that many lines share is split by class.
+    length_class = F.floor(F.log("size") / F.lit(1e-6 - math.log(similarity)))
+    others = matched.select("run", F.col("at").alias("earlier"), F.col("size").alias("other_size"), F.col("place").alias("other_place"), length_class.alias("lengths"))
+    open_lines = open_lines.withColumn("lengths", F.explode(F.sequence(length_class - 1, length_class + 1)))
     in_order = (F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("head.at"))
-    candidates = open_lines.join(others, "run").where(in_order & alike(F.col("other_size"), F.col("other_place")))
+    candidates = open_lines.join(others, ["run", "lengths"]).where(in_order & alike(F.col("other_size"), F.col("other_place")))
     # A line that repeats a removed one exactly is among the repeated lines already.
     gone = kept(repeated.select("at").unionAll(settled).unionAll(similar(candidates.select("at", "earlier"))), "gone")
     line = F.col("at") % span

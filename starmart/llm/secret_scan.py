@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
+from starmart.llm.hot_keys import join_each
 from starmart.session import Workspace
 
 LEDGER_SCHEMA = "blob_id string, rules array<string>, spans array<struct<rule: string, start: bigint, end: bigint>>"
@@ -131,7 +132,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, *, keys: Sequence[str]
     found = read_ledger(versions.sparkSession, ledger_path).where(F.size("spans") > 0).select("blob_id", spans.alias("spans"))
     paths = versions.select(*[F.col(f"`{k}`") for k in keys], blob_address(F.col(f"`{text_col}`")).alias("blob_id"))
     nothing = F.array().cast("array<struct<start: bigint, end: bigint, kind: string>>")
-    return paths.join(found, "blob_id", "left").select(*[F.col(f"`{k}`") for k in keys], "blob_id", F.coalesce("spans", nothing).alias("spans"))
+    return join_each(paths, found, "blob_id", "left").select(*[F.col(f"`{k}`") for k in keys], "blob_id", F.coalesce("spans", nothing).alias("spans"))
 
 
 def listed_spans(spans: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import shorten_batches
 from starmart.llm.components import component_ids, roots_of
+from starmart.llm.hot_keys import join_each
 from starmart.session import Workspace, fresh_dir
 
 #: Fingerprints that fit the shared top of the tree, and the share of them that ends a shard.
@@ -219,7 +220,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         dealt = _dealt_again(work.keep(dealt, "dealt"), bits, work)
     edges = dealt.groupBy("half", "shard").applyInPandas(links, "a bigint, b bigint")
     groups = component_ids(distinct.withColumnRenamed("bits", "node"), edges).withColumnRenamed("node", "bits")
-    return rows.join(groups, "bits").select(
+    return join_each(rows, groups, "bits").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         "component_id",

@@ -192,3 +192,15 @@ def test_languages_of_held_out_texts(spark, sf01):
     judged = held.select("lang", language_id.language_of(held["text"], model, docs).alias("found")).collect()
     assert sum(r.lang == r.found.lang for r in judged) >= 0.98 * len(judged)
     assert model.nearest(None) == model.nearest("12 !?") == ("und", 0.0, True) and model.nearest("Привет, как дела")[2]
+
+
+def test_lines_that_share_one_run_are_compared_within_their_lengths(spark):
+    pick = random.Random(6)
+    shared = "this passage stands in all of them"
+    grown = [" ".join([shared, *(f"w{k}" for k in range(pick.choice((3, 4, 5, 9, 12, 15, 30, 37))))]) for _ in range(40)]
+    rows = [(i, line + pick.choice(("", " end", f" own{i}"))) for i, line in enumerate(grown)]
+    runs = lambda line: {tuple(w[i : i + 5]) for w in [line.split()] for i in range(max(1, len(w) - 4))}
+    alike = lambda one, other: len(one & other) >= 0.8 * len(one | other) - 1e-9
+    want = {i for i, line in rows if any(alike(runs(line), runs(other)) for _, other in rows[:i])}
+    found = line_dedup.later_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.id for r in found} == want and 0 < len(want) < len(rows)
