@@ -67,4 +67,6 @@ def test_profile_job_over_delimited_sources(spark, sf001, tmp_path):
     audit = {r.table_name: (r.present, r.n_rows) for r in run_profile(spark, str(src), str(tmp_path / "out"), "full", "csv").collect()}
     expected = {name: df.count() for name, df in E.EnergyStar(spark, sf001, "full").tables().items()}
     assert audit == {name: (True, n) for name, n in expected.items()}
-    assert (tmp_path / "out" / "full" / "_staged").exists()
+    # Staged tables are gone: what is left is published or the manifest.
+    left = {path.name for path in (tmp_path / "out" / "full").iterdir() if not path.name.startswith(".")}
+    assert left == {*expected, "_manifest"}
