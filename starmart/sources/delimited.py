@@ -134,9 +134,16 @@ CSV_DIALECT: dict[str, str] = {
 }
 
 
+#: Rows of one part of a written folder. A part is read by a single task, since its cells may hold line breaks.
+ROWS_PER_PART = 100_000
+
+
 def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", options: Mapping[str, str] | None = None) -> None:
-    """Write a folder of comma-separated parts with a header; NULL is an empty field, '' is '""'."""
-    opts = {**CSV_DIALECT, **(options or {})}
+    """Write a folder of comma-separated parts with a header; NULL is an empty field, '' is '""'.
+
+    However many rows a task writes, no part gets more than ``ROWS_PER_PART``.
+    """
+    opts = {**CSV_DIALECT, "maxRecordsPerFile": str(ROWS_PER_PART), **(options or {})}
     df.write.mode(mode).options(**opts).csv(path)
 
 

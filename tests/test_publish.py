@@ -67,3 +67,13 @@ def test_only_published_tables_and_manifests_stay(spark, sf001, tmp_path):
     assert {p for p in work.rglob("part-*")} == before
     audit = {r.table_name: r.present for r in energy.audit_compact(spark, str(tmp_path)).collect()}
     assert audit == {**dict.fromkeys(energy.COMPACT_TABLES, True), "fact_prod_gaz": False}
+
+
+def test_no_part_of_a_csv_folder_gets_too_many_rows(spark, tmp_path, monkeypatch):
+    from starmart.sources import delimited
+
+    monkeypatch.setattr(delimited, "ROWS_PER_PART", 100, raising=False)
+    df = spark.range(1_000).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
+    delimited.write_csv(df, str(tmp_path / "t"))
+    back = delimited.read_csv(spark, str(tmp_path / "t"), df.schema)
+    assert len(back.inputFiles()) == 10 and sorted(back.collect()) == sorted(df.collect())
