@@ -344,14 +344,20 @@ def late_gas_months(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+# Whole rows that one task compares with each other in memory, about.
+ROWS_PER_TASK = 200_000
+
+
 def conso_region_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Staged regional rows with each re-delivered line kept once.
 
     Copies of a line carry the same ``row_no`` and identical values, so one distinct pass over
-    whole rows removes them; its shuffle hashes every column, line number included, so no value
-    (not even the largest operator) gathers in one task.
+    whole rows removes them. Rows are dealt out by ``row_no`` before they are compared, to more tasks
+    the more rows there are: a task holds the rows it compares, and a small compressed file can have millions.
     """
-    return _build(spark, root).conso_region.distinct()
+    rows = _build(spark, root).conso_region
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), "row_no").distinct()
 
 
 # Yearly consumption sources, with the column holding each line's consumption.

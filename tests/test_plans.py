@@ -51,3 +51,13 @@ def test_report_plans_have_no_python(spark, sf001):
     for job in jobs:
         text = plan_text(job(spark, sf001))
         assert "EvalPython" not in text
+
+
+def test_regional_rows_are_compared_by_more_tasks_the_more_there_are(spark, sf001, monkeypatch):
+    from pyspark.sql import functions as F
+    from starmart.jobs import analysis
+
+    monkeypatch.setattr(analysis, "ROWS_PER_TASK", 100, raising=False)
+    once = analysis.conso_region_dedup(spark, sf001)
+    sizes = [r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 200 and sum(sizes) == spark.read.parquet(f"{sf001}/conso_region.parquet").distinct().count()
