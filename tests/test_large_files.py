@@ -69,3 +69,16 @@ def test_a_cell_that_is_never_closed_is_named(spark, small_blocks, tmp_path):
     (tmp_path / "open.csv").write_text('a;b\n1;"x\n' + "2;y\n" * 300, encoding="utf-8")
     with pytest.raises(ValueError, match="open.csv"):
         read_records(spark, str(tmp_path))
+
+
+def test_cells_over_line_ends_are_joined_without_sorting_the_lines(spark, tmp_path):
+    """Lines stay in the tasks that read them: only pieces at the ends of stretches are shuffled."""
+    rows = 6_000
+    (tmp_path / "a.csv").write_text("a;b\n" + "".join(f'{i};"x\n{"y" * 50}\nz"\n' for i in range(rows)), encoding="utf-8")
+    records = read_records(spark, str(tmp_path))
+    assert {r.line_no: r.line for r in records.collect()} == {1: "a;b"} | {3 * i + 2: f'{i};"x\n{"y" * 50}\nz"' for i in range(rows)}
+    plan = records._jdf.queryExecution().executedPlan()
+    assert "Window" not in plan.toString()
+    kept = records.inputFiles()
+    pieces = spark.read.parquet(*kept)
+    assert 0 < pieces.where("record is not null").count() < rows / 50
