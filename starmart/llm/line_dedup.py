@@ -38,11 +38,14 @@ COUNTERS = 1 << 16
 MATCHED = np.uint64((1 << 48) - 1)
 #: Bits of the tables that pick out runs and lines before a shuffle: 16 MB, whatever the input.
 TABLE_BITS = 1 << 27
+#: A run's bit is named by the upper bits of what is matched; the lower ones chose its counter.
+SLOT_SHIFT = np.uint64(48 - 27)
+#: About how many runs a task compares at a time when it looks for repeated ones.
+COMPARED = 1 << 20
 
-_random = np.random.default_rng(20)
-_BYTES = _random.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
-_PLACES = _random.integers(1, 1 << 63, 1 << 12, np.uint64) | np.uint64(1)
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_PLACES = np.random.default_rng(20).integers(1, 1 << 63, 1 << 12, np.uint64) | np.uint64(1)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -50,42 +53,67 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def slices(texts: list[str], most: int = 1_000_000) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of at most ``most`` characters, or of one longer text."""
-    taken, length = [], 0
-    for text in texts:
-        if taken and length + len(text) > most:
-            yield taken
-            taken, length = [], 0
-        taken.append(text)
-        length += len(text)
-    if taken:
-        yield taken
-
-
-def runs_of_words(lines: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and hash of every run of ``words`` words; a shorter line is one run."""
-    data = np.frombuffer("\n".join(line.replace("\n", " ") for line in lines).encode("utf-8") + b"\n", np.uint8)
-    space = _SPACE[data]
-    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    letters = data[~space]
-    lengths = np.flatnonzero(space & np.concatenate([[False], ~space[:-1]])) - starts
-    offsets = np.cumsum(lengths) - lengths
-    places = np.arange(len(letters)) - np.repeat(offsets, lengths)
-    # Beyond the table's length the place is mixed in by its higher part.
-    values = _BYTES[letters] * (_PLACES[places % len(_PLACES)] + (places // len(_PLACES)).astype(np.uint64))
-    word = _mixed(np.add.reduceat(values, offsets))
-    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+def slices(data: np.ndarray, most: int = 1 << 20) -> Iterator[np.ndarray]:
+    """``data``, whose lines all end with a line feed, in parts of whole lines: ``most`` bytes at most, or one longer line."""
+    ends, begin = np.flatnonzero(data == 10) + 1, 0
+    while begin < len(data):
+        end = ends[max(np.searchsorted(ends, begin + most, "right") - 1, np.searchsorted(ends, begin, "right"))]
+        yield data[begin:end]
+        begin = end
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words are read eight bytes at a time, so most of them at once."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)), strides=(1,))
+    word = _mixed((eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _STEP)
+    longer = np.flatnonzero(lengths > 8)
+    if len(longer):
+        more = (lengths[longer] - 1) // 8
+        offsets = np.cumsum(more) - more
+        place = np.arange(1, more.sum() + 1) - np.repeat(offsets, more)
+        begin = np.repeat(starts[longer], more) + 8 * place
+        left = np.minimum(np.repeat((starts + lengths)[longer], more) - begin, 8)
+        rest = _mixed(_mixed(eights[begin] & _FIRST_BYTES[left]) + place.astype(np.uint64) * _STEP)
+        word[longer] = _mixed(word[longer] + np.add.reduceat(rest, offsets))
+    return word
+
+
+def runs_of_words(lines: list[str] | np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of every run of ``words`` words; a shorter line is one run.
+
+    ``lines`` may also be UTF-8 bytes in which every line ends with a line feed.
+    """
+    data = lines if isinstance(lines, np.ndarray) else np.frombuffer("".join(line.replace("\n", " ") + "\n" for line in lines).encode("utf-8"), np.uint8)
+    space = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    edges = np.flatnonzero(np.diff(space, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    word = _word_hashes(data, starts, ends - starts)
+    last = np.searchsorted(starts, np.flatnonzero(data == 10))
+    count = np.diff(last, prepend=0)
     run, whole = np.zeros(len(word), np.uint64), np.ones(len(word), bool)
-    for k in range(words):
-        inside, left = np.zeros(len(word), bool), max(0, len(word) - k)
-        inside[:left] = line[k:] == line[:left]
-        run[inside] += _PLACES[k] * word[k:][inside[:left]]
-        whole &= inside
-    first = np.concatenate([[True], line[1:] != line[:-1]])
-    return line[whole | first], _mixed(run[whole | first])
+    for k in range(min(words, len(word))):
+        run[: len(word) - k] += _PLACES[k] * word[k:]
+    for k in range(1, words):
+        whole[last[last >= k] - k] = False
+    short = (count > 0) & (count < words)
+    first, count_short = (last - count)[short], count[short]
+    run[first], whole[first] = 0, True
+    for k in range(words - 1):
+        inside = first[count_short > k]
+        run[inside] += _PLACES[k] * word[inside + k]
+    return np.repeat(np.arange(len(count)), np.where(count > 0, np.maximum(count - words + 1, 1), 0)), _mixed(run[whole])
+
+
+def _packed(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Numbers of 64 bits as binary values, each up to one of ``ends``."""
+    offsets = np.concatenate([[0], ends * 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(numbers))])
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all values of a :func:`_packed` column, and how many each value has."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), np.uint64), np.fromiter(map(len, values), np.int64, len(values)) // 8
 
 
 def _signatures(counts: np.ndarray, words: int, similarity: float):
@@ -95,24 +123,30 @@ def _signatures(counts: np.ndarray, words: int, similarity: float):
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            line, run = runs_of_words(batch.column("content").to_pylist(), words)
-            # One number to sort by: line, rarity of the run, and the bits of its hash that chose no counter.
-            key = line.astype(np.uint64) << np.uint64(44) | rarity[run % np.uint64(COUNTERS)] << np.uint64(28) | run >> np.uint64(36)
-            order = np.argsort(key)
-            line, run = line[order], run[order]
-            new = np.concatenate([[True], (line[1:] != line[:-1]) | (run[1:] != run[:-1])])[: len(line)]
-            line, run = line[new], run[new]
-            filled, starts, sizes = np.unique(line, return_index=True, return_counts=True)
-            if not len(filled):
-                continue
-            halves = [np.add.reduceat(_mixed(run * np.uint64(factor) + np.uint64(half)), starts) for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))]
-            needed = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
-            rarest = run[np.arange(len(run)) - np.repeat(starts, sizes) < np.repeat(needed, sizes)] & MATCHED
-            ends = np.concatenate([[0], np.cumsum(needed)]).astype(np.int32)
-            found = batch.select(["id", "line"]).take(pa.array(filled))
-            digests = pa.array([d.tobytes() for d in np.stack(halves, axis=1)], pa.binary())
-            made = [*found.columns, digests, pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(ends, rarest.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(made, ["id", "line", "digest", "size", "rarest"])
+            texts = batch.column("content").to_pylist()
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            lines_of = np.array([text.count(b"\n") for text in texts], np.int64)
+            owner, number = np.repeat(np.arange(len(texts)), lines_of), np.arange(lines_of.sum()) - np.repeat(np.cumsum(lines_of) - lines_of, lines_of)
+            seen = 0
+            for part in slices(data):
+                line, run = runs_of_words(part, words)
+                # One number to sort by: line, rarity of the run, and the bits of its hash that chose no counter.
+                key = line.astype(np.uint64) << np.uint64(44) | rarity[run % np.uint64(COUNTERS)] << np.uint64(28) | run >> np.uint64(36)
+                order = np.argsort(key)
+                line, run = line[order], run[order]
+                new = np.concatenate([[True], (line[1:] != line[:-1]) | (run[1:] != run[:-1])])[: len(line)]
+                line, run = line[new], run[new]
+                starts = np.flatnonzero(np.diff(line, prepend=-1))
+                filled, sizes = line[starts] + seen, np.diff(starts, append=len(line))
+                seen += np.count_nonzero(part == 10)
+                if not len(filled):
+                    continue
+                halves = [np.add.reduceat(_mixed(run * np.uint64(factor) + np.uint64(half)), starts) for half, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))]
+                needed = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+                rarest = run[np.arange(len(run)) - np.repeat(starts, sizes) < np.repeat(needed, sizes)] & MATCHED
+                digests = _packed(np.stack(halves, axis=1), np.arange(2, 2 * len(filled) + 1, 2))
+                made = [batch.column("id").take(pa.array(owner[filled])), pa.array(number[filled].astype(np.int32)), digests, pa.array(sizes.astype(np.int32)), _packed(rarest, np.cumsum(needed))]
+                yield pa.RecordBatch.from_arrays(made, ["id", "line", "digest", "size", "rarest"])
 
     return sign
 
@@ -126,6 +160,47 @@ def _bit_table(slots: DataFrame, slot: Column) -> np.ndarray:
     return table.view(np.uint64)
 
 
+def _repeated_runs(signed: DataFrame, runs: int) -> np.ndarray:
+    """Words of 64 bits, with the bit of every run set that is among the rarest of several lines.
+
+    Each part of the table is made by itself, from packed runs. The more ``runs`` all lines have, of which
+    the rarest are a fraction, the more parts there are, so that none has many more than ``COMPARED``.
+    """
+    parts_log = min(max(8, (runs // (4 * COMPARED)).bit_length()), 20)
+    shift, width = np.uint64(48 - parts_log), TABLE_BITS >> parts_log
+
+    def by_part(runs: list[np.ndarray]) -> pa.RecordBatch:
+        run = np.sort(np.concatenate(runs))
+        # Two of a kind show that a run is repeated, however many there are.
+        run = run[np.concatenate([[True, True], run[2:] != run[:-2]])[: len(run)]]
+        part, starts = np.unique(run >> shift, return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), _packed(run, np.append(starts[1:], len(run)))], ["part", "runs"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(_unpacked(batch.column("rarest"))[0])
+            size += len(held[-1])
+            if size >= COMPARED:
+                yield by_part(held)
+                held, size = [], 0
+        if size:
+            yield by_part(held)
+
+    def repeated(group: pa.Table) -> pa.Table:
+        run = np.sort(_unpacked(group["runs"])[0])
+        bits = np.zeros(width, bool)
+        bits[(run[1:][run[1:] == run[:-1]] >> SLOT_SHIFT) % np.uint64(width)] = True
+        return pa.table({"part": group["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    with brief_shuffles(signed.sparkSession):
+        made = signed.select("rarest").mapInArrow(dealt, "part int, runs binary").groupBy("part").applyInArrow(repeated, "part int, bits binary").toArrow()
+    table = np.zeros((1 << parts_log, width // 8), np.uint8)
+    for part, bits in zip(made["part"].to_pylist(), made["bits"].to_pylist()):
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1).view(np.uint64)
+
+
 def _is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (table[slots // 64] >> (slots % 64).astype(np.uint64) & np.uint64(1)).astype(bool)
 
@@ -157,48 +232,49 @@ def later_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     path = fresh_dir(spark, "line-dedup")
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("content"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("content")).where("content IS NOT NULL")
     lines = texts.select("id", F.posexplode(F.split("content", "\n")).alias("line", "content"))
+    # With a line feed after the last line too, the texts of a batch can be read as one.
+    ended = texts.select("id", F.concat("content", F.lit("\n")).cast("binary").alias("content"))
 
     def kept(df: DataFrame, name: str) -> DataFrame:
         with brief_shuffles(spark):
             df.write.parquet(f"{path}/{name}")
         return spark.read.schema(df.schema).parquet(f"{path}/{name}")
 
-    def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for part in slices([text or "" for text in batch["content"]]):
-                _, run = runs_of_words([line for text in part for line in text.split("\n")], words)
+            for part in slices(np.frombuffer(b"".join(batch.column("content").to_pylist()), np.uint8)):
+                _, run = runs_of_words(part, words)
                 counts += np.bincount((run % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
         seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"counter": seen, "runs": counts[seen]})
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["counter", "runs"])
 
-    counted = texts.select("content").mapInPandas(count_runs, "counter bigint, runs bigint").groupBy("counter").agg(F.sum("runs").alias("runs"))
+    counted = ended.select("content").mapInArrow(count_runs, "counter bigint, runs bigint").groupBy("counter").agg(F.sum("runs").alias("runs"))
     counts = np.zeros(COUNTERS, np.int64)
     for row in counted.collect():
         counts[row.counter] = row.runs
-    signed = kept(lines.mapInArrow(_signatures(counts, words, similarity), f"id {kind}, line int, digest binary, size int, rarest array<bigint>"), "signed")
+    signed = kept(ended.mapInArrow(_signatures(counts, words, similarity), f"id {kind}, line int, digest binary, size int, rarest binary"), "signed")
 
     # One number gives a line's place in the order, and its id and number back; a NULL id counts as 0.
-    least, greatest, last = (x or 0 for x in signed.agg(F.min("id"), F.max("id"), F.max("line")).first())
+    least, greatest, last, runs = (x or 0 for x in signed.agg(F.min("id"), F.max("id"), F.max("line"), F.sum("size")).first())
     whole = "bigint" if (greatest - least + 2) * (last + 1) < 1 << 63 else "decimal(38,0)"
     span = F.lit(last + 1).cast(whole)
     at = (F.coalesce(F.col("id").cast(whole) - F.lit(least - 1).cast(whole), F.lit(0).cast(whole)) * span + F.col("line")).cast(whole).alias("at")
 
-    repeated_runs = signed.select(F.explode("rarest").alias("run")).groupBy("run").count().where("count > 1")
-    runs_met = spark.sparkContext.broadcast(_bit_table(repeated_runs, F.col("run") % TABLE_BITS))
+    runs_met = spark.sparkContext.broadcast(_repeated_runs(signed, runs))
 
     def with_shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lines that may share a run with another, and which runs those are."""
         for batch in batches:
-            rarest = batch.column("rarest")
-            run, owner = rarest.flatten().to_numpy(), np.repeat(np.arange(len(rarest)), rarest.value_lengths().to_numpy())
-            place = np.arange(len(run)) - np.searchsorted(owner, owner)
-            met = _is_set(runs_met.value, run % TABLE_BITS)
-            filled, sizes = np.unique(owner[met], return_counts=True)
+            run, sizes = _unpacked(batch.column("rarest"))
+            met = np.flatnonzero(_is_set(runs_met.value, (run >> SLOT_SHIFT).view(np.int64)))
+            owner = np.repeat(np.arange(len(sizes)), sizes)[met]
+            place, run = met - (np.cumsum(sizes) - sizes)[owner], run[met].view(np.int64)
+            filled, sizes = np.unique(owner, return_counts=True)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            runs = pa.StructArray.from_arrays([pa.array(place[met].astype(np.int32)), pa.array(run[met])], ["place", "run"])
+            runs = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(run)], ["place", "run"])
             found = batch.select(["at", "digest", "size"]).take(pa.array(filled))
             yield pa.RecordBatch.from_arrays([*found.columns, pa.ListArray.from_arrays(ends, runs)], ["at", "digest", "size", "runs"])
 

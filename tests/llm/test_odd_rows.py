@@ -5,6 +5,8 @@ All texts and vectors are made up for the tests.
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -29,6 +31,29 @@ def test_runs_of_short_texts(count):
         assert [len({int(r) for r in run[line == i]}) for i in range(len(lines))] == [len(runs(text)) for text in lines]
 
 
+def test_words_of_every_length_tell_runs_apart():
+    pick = random.Random(4)
+    words = ["a", "a\0", "\0", "é" * 9, *("q" * n for n in range(1, 40)), "q" * 8 + "r", "r" + "q" * 8, "q" * 16 + "r" * 8, "q" * 8 + "r" * 8 + "q" * 8]
+    lines = [pick.choice(["", " ", "\t"]).join(["", *(pick.choice(words) + pick.choice([" ", "  ", "\r"]) for _ in range(pick.randrange(12)))]) for _ in range(3_000)]
+    line, run = line_dedup.runs_of_words(lines)
+    want = [tuple(w[k : k + 5]) for w in (re.findall(r"[^\x20\x09-\x0D]+", text) for text in lines) for k in range(max(min(len(w), 1), len(w) - 4))]
+    assert len(want) == len(run) and len(set(zip(want, run.tolist()))) == len(set(want)) == len(set(run.tolist()))
+    assert line.tolist() == sorted(line.tolist())
+
+
+def test_runs_cost_little_more_than_parting_words():
+    pick = random.Random(5)
+    lines = [" ".join("".join(pick.choices("abcdefgh", k=pick.randrange(2, 10))) for _ in range(30)) for _ in range(5_000)]
+
+    def seconds(work) -> float:
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    parted = min(seconds(lambda: [line.encode().split() for line in lines]) for _ in range(9))
+    assert min(seconds(lambda: line_dedup.runs_of_words(lines)) for _ in range(9)) < 2 * parted
+
+
 def test_short_lines_at_the_end_of_a_batch(spark):
     long = "\n".join(" ".join(f"w{i}-{k}" for k in range(8)) for i in range(1_000))
     rows = [(1, f"{long}\nthank you", "x", "a", 1), (2, "thank you\nx y z", "x", "a", 1), (3, "x y z", "x", "a", 1)]
