@@ -4,6 +4,9 @@ A text is cut by the split pattern; each cut is merged on its own. The rank of e
 neighbours stands in a segment tree over the byte positions, whose root names the lowest rank
 and, among equals, the leftmost pair. A merge changes at most three leaves, so a run of n bytes
 takes O(n log n) steps however long it is.
+
+New words of many texts are merged side by side: each is a row of a matrix, and a step makes the next
+merge of every row at once.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,9 @@ CHILDREN = 16
 #: Bounds of what one Python worker remembers: number of words and of cuts, and their characters.
 REMEMBERED = 400_000
 REMEMBERED_LENGTH = 64
+#: Characters of the texts whose new words are merged together, and rows of one matrix.
+TOGETHER = 4_000_000
+ROWS = 4_096
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -76,6 +82,68 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PairRanks:
+    """Ranks of all pairs of tokens that join to a token, for merging many pieces at once."""
+
+    NONE = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        joined = {}
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                left, right = ranks.get(token[:at]), ranks.get(token[at:])
+                if left is not None and right is not None:
+                    joined[left << 32 | right] = rank
+        self._keys = np.array([*sorted(joined), np.iinfo(np.int64).max], np.int64)
+        self._ranks = np.array([*map(joined.get, self._keys[:-1].tolist()), self.NONE], np.int32)
+        self._bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+
+    def _of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        found = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[found] == keys, self._ranks[found], self.NONE)
+
+    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """What :func:`merge_bytes` gives for every piece; none may be empty."""
+        order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
+        made: list[tuple[int, ...]] = [()] * len(pieces)
+        for begin in range(0, len(order), ROWS):
+            rows = order[begin : begin + ROWS]
+            for row, ids in zip(rows, self._merge_rows([pieces[i] for i in rows])):
+                made[row] = ids
+        return made
+
+    def _merge_rows(self, pieces: list[bytes]) -> Iterator[tuple[int, ...]]:
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        wide = int(sizes.max()) + 2  # a column after the last byte, and one that stands before the first
+        ids = self._bytes[np.frombuffer(b"".join(piece.ljust(wide, b"\0") for piece in pieces), np.uint8)].reshape(-1, wide)
+        ids[np.arange(wide) >= sizes[:, None]] = -1
+        if (ids < 0).sum() != ids.size - sizes.sum():
+            raise KeyError("a byte has no rank")
+        pairs = np.full(ids.shape, self.NONE, np.int32)
+        both = (ids[:, :-1] >= 0) & (ids[:, 1:] >= 0)
+        pairs[:, :-1][both] = self._of(ids[:, :-1][both], ids[:, 1:][both])
+        after = np.tile(np.arange(1, wide + 1), (len(ids), 1))
+        before = np.tile(np.arange(-1, wide - 1), (len(ids), 1))
+        rows = np.arange(len(ids))
+        while len(rows):
+            left = pairs[rows].argmin(axis=1)  # the leftmost of the lowest
+            rank = pairs[rows, left]
+            going = rank < self.NONE
+            rows, left, rank = rows[going], left[going], rank[going].astype(np.int64)
+            right = after[rows, left]
+            stop, start = after[rows, right], before[rows, left]
+            ids[rows, left], ids[rows, right] = rank, -1
+            after[rows, left], before[rows, stop] = stop, left
+            pairs[rows, right] = self.NONE
+            for first, second in ((left, stop), (start, left)):
+                one, two = ids[rows, first], ids[rows, second]
+                pairs[rows, first] = np.where((one >= 0) & (two >= 0), self._of(one, two), self.NONE)
+        ends = np.cumsum((ids >= 0).sum(axis=1)).tolist()
+        flat = ids[ids >= 0].tolist()
+        return (tuple(flat[a:b]) for a, b in pairwise([0, *ends]))
+
+
 class Remembered(dict):
     """A mapping that makes missing values with ``make`` and forgets all when it is full."""
 
@@ -91,6 +159,15 @@ class Remembered(dict):
             self[key] = value
         return value
 
+    def lacking(self, keys: set[str]) -> list[str]:
+        """Those of ``keys`` that are to be made and remembered; forgets all if they don't fit in."""
+        short = [key for key in keys if len(key) <= REMEMBERED_LENGTH]
+        new = [key for key in short if key not in self]
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = short[:REMEMBERED]
+        return new
+
 
 class ByteBpe:
     """Encoder and decoder for one set of ranks and one split pattern.
@@ -106,6 +183,7 @@ class ByteBpe:
         self._cuts = regex.compile(pattern).findall
         self._cut_ids = Remembered(self._merged)
         self._word_ids = Remembered(lambda word: self._cut_by_cut(" " + word))
+        self._pairs = PairRanks(ranks)
 
     def _merged(self, cut: str) -> tuple[int, ...]:
         piece = cut.encode("utf-8")
@@ -121,6 +199,34 @@ class ByteBpe:
         first, *words = text.split(" ")
         return [*self._cut_by_cut(first), *chain.from_iterable(map(self._word_ids.__getitem__, words))]
 
+    def _meet(self, texts: list[str]) -> None:
+        """Merge and remember the new words of ``texts`` together."""
+        words = set(chain.from_iterable(text.split(" ")[1:] for text in texts if not SPACE_AFTER_SPACE.search(text)))
+        new = [word for word in self._word_ids.lacking(words) if word and not word[-1].isspace()]
+        cuts = self._cuts(" " + " ".join(new)) if new else []
+        pieces = {cut: piece for cut in self._cut_ids.lacking(set(cuts)) if (piece := cut.encode("utf-8")) not in self._ranks}
+        self._cut_ids.update(zip(pieces, self._pairs.merge([*pieces.values()])))
+        made: list[tuple[int, ...]] = []
+        for cut in cuts:
+            if cut[0] == " ":  # words hold no space, so that one begins here
+                made.append(self._cut_ids[cut])
+            else:
+                made[-1] += self._cut_ids[cut]
+        self._word_ids.update(zip(new, made, strict=True))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """Ids of each text, as :meth:`encode` gives them; None is an empty text."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= TOGETHER:
+                self._meet(held)
+                yield from map(self.encode, held)
+                held, size = [], 0
+        self._meet(held)
+        yield from map(self.encode, held)
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))
 
@@ -150,7 +256,7 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec_of(ranks, pattern)
         for batch in texts:
-            yield pd.Series([np.array(codec.encode(text or ""), np.int32) for text in batch], dtype="object")
+            yield pd.Series([np.array(ids, np.int32) for ids in codec.encode_all(batch)], dtype="object")
 
     return encoded(text)
 
@@ -180,7 +286,7 @@ def encode_and_decode(text: Column, ranks_path: str) -> Column:
     def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec_of(ranks, SPLIT_PATTERN)
         for batch in texts:
-            lists = [codec.encode(text or "") for text in batch]
+            lists = list(codec.encode_all(batch))
             digests = [hashlib.sha256(codec.decode(ids)).hexdigest() for ids in lists]
             yield pd.DataFrame({"token_ids": pd.Series([np.array(ids, np.int32) for ids in lists], dtype="object"), "decoded_sha256": digests})
 
@@ -204,8 +310,7 @@ def round_trip(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text
         codec = _codec_of(ranks, pattern)
         for batch in texts:
             rows = []
-            for text in batch:
-                ids = codec.encode(text or "")
+            for ids in codec.encode_all(batch):
                 listed = ",".join(map(codec.decimal.__getitem__, ids)).encode()
                 rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -58,6 +58,23 @@ def test_token_counts_and_byte_ids_equal_the_libraries(docs):
         assert codec.encode(text) == library.encode_ordinary(text) and codec.decode(codec.encode(text)) == text.encode()
 
 
+@pytest.mark.parametrize("remembered", [3, 400_000])
+def test_new_words_of_many_texts_are_merged_together(monkeypatch, remembered):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", remembered)
+    with open(RANKS, "rb") as file:
+        ranks = byte_bpe.parse_ranks(file.read())
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(2)
+    texts = [None, "", "ends with space ", *["".join(pick.choice("abcth 's  \n\té中0!\x1c\x85　") for _ in range(pick.randrange(60))) for _ in range(2000)]]
+    assert list(byte_bpe.ByteBpe(ranks).encode_all(texts)) == [library.encode_ordinary(t or "") for t in texts]
+
+    words = ["start " + " ".join("".join(pick.choice("abcdeth'é,") for _ in range(pick.randrange(1, 30))) for _ in range(50)) for _ in range(20)]
+    alone, merge = [], byte_bpe.merge_bytes
+    monkeypatch.setattr(byte_bpe, "merge_bytes", lambda piece, ranks: alone.append(piece) or merge(piece, ranks))
+    assert list(byte_bpe.ByteBpe(ranks).encode_all(words)) == [library.encode_ordinary(t) for t in words]
+    assert remembered == 3 or not alone
+
+
 def test_exact_duplicates_keep_the_smallest_id(docs):
     rows = exact_dedup.exact_duplicates(docs).collect()
     assert len(rows) == len(TEXTS) and sum(r.kept for r in rows) == 6
